@@ -17,6 +17,9 @@ from panelwright.operators import lines as L
 from panelwright.operators import panel as P
 from panelwright.operators import resolve as R
 from panelwright.plans.build import PanelPlan, build_panel
+from panelwright.plans.outputs import RunFolder, read_csv
+from panelwright.plans.pipeline import WIDE_SCHEMA, run_panel
+from panelwright.session import fresh_dir
 from panelwright.sources import responses as S
 from panelwright.sources.tables import read_inputs
 
@@ -223,3 +226,23 @@ def panel_within_estimator(spark, folder):
 
 def panel_two_way_fixed_effects(spark, folder):
     return econometrics.two_way_fixed_effects(_plan(spark, folder).complete)
+
+
+# ---- whole job and files ---------------------------------------------------
+
+def panel_run(spark, folder):
+    """Run the whole batch job into a fresh folder below the shared folder and
+    return the master panel it wrote."""
+    master, _ = run_panel(spark, read_inputs(spark, folder), fresh_dir(spark, "panel_run"))
+    return master
+
+
+def panel_csv_roundtrip(spark, folder):
+    """Write master, wide and complete panels as CSV, read the wide one back."""
+    p = _plan(spark, folder)
+    run = RunFolder(spark, fresh_dir(spark, "panel_csv"), "run")
+    run.write_csv("master", p.master, ("country", "indicator", "year"))
+    path = run.write_csv("wide", p.wide, ("country", "year"))
+    run.write_csv("complete", p.complete, ("country", "year"))
+    run.publish()
+    return read_csv(spark, path, WIDE_SCHEMA)
