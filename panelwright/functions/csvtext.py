@@ -23,8 +23,15 @@ _QUOTED = r'^"(?:[^"]++|"")*+"$'
 
 
 def split_records(text: Column) -> Column:
-    """Non-empty records of a text, in order; line ends are LF or CRLF."""
-    return F.filter(F.split(text, r"\r?\n"), lambda r: r != "")
+    """Non-empty records of a text, in order; line ends are LF or CRLF.
+
+    Runs of line ends (empty records) are first collapsed into one LF and
+    leading and trailing line ends removed, so a plain split yields exactly
+    the non-empty records without a per-element filter.
+    """
+    collapsed = F.regexp_replace(text, r"(?:\r?\n)+", "\n")
+    trimmed = F.regexp_replace(collapsed, r"\A\n|\n\z", "")
+    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, "\n", -1))
 
 
 def unquote(field: Column) -> Column:
@@ -36,6 +43,11 @@ def unquote(field: Column) -> Column:
 
 
 def split_fields(record: Column) -> Column:
-    """Cell values of one record as ``array<string>``, unquoted."""
+    """Cell values of one record as ``array<string>``, unquoted.
+
+    Records without any double quote, the common case, are split at commas
+    directly; only quoted records go through the field pattern.
+    """
     raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
-    return F.transform(raw, unquote)
+    return F.when(F.instr(record, '"') == 0, F.split(record, ",", -1)).otherwise(
+        F.transform(raw, unquote))

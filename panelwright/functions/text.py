@@ -10,9 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing Unicode white space: tab, no-break space, line breaks and
-# the other characters of the Unicode White_Space property.
-_EDGE_SPACE = r"(?U)\A\s+|\s+\z"
+# The characters of the Unicode White_Space property: tab, line feed, vertical
+# tab, form feed, carriage return, space, next line, no-break space, ogham
+# space mark, en quad to hair space, line and paragraph separators, narrow
+# no-break space, medium mathematical space and ideographic space.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # A plain decimal number: optional sign, digits with an optional fraction or a
 # fraction alone, optional exponent; or inf / infinity. Case-insensitive.
@@ -40,10 +46,11 @@ def _col(c: Column | str) -> Column:
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing Unicode white space; null stays null.
 
-    Spark's ``trim`` removes only the space character, which would leave tabs
-    and no-break spaces around codes.
+    Spark's one-argument ``trim`` removes only the space character, which
+    would leave tabs and no-break spaces around codes; trimming the whole
+    White_Space set is a plain character scan, with no regular expression.
     """
-    return F.regexp_replace(_col(c).cast("string"), _EDGE_SPACE, "")
+    return F.btrim(_col(c).cast("string"), F.lit(WHITE_SPACE))
 
 
 def norm_country(c: Column | str) -> Column:

@@ -25,18 +25,19 @@ def successful_requests(fetches: DataFrame) -> DataFrame:
 def raw_lines(inputs: Inputs) -> DataFrame:
     """Every line of a successful request once, landed or parsed from a body.
 
-    Lines are hash-partitioned by ``request_id`` once, here. The join with the
+    Both sources are hash-partitioned by ``request_id`` (the bodies before they
+    are parsed), and the union keeps that partitioning. The join with the
     request log, the removal of copies and the per-response choice of a line
     downstream all group by keys that start with ``request_id``, so they reuse
-    this one shuffle. When a line exists in both sources, the landed copy wins.
+    this one exchange. When a line exists in both sources, the landed copy wins.
     """
-    landed = inputs.observations.select(*LINE_COLUMNS, F.lit(0).alias("_src"))
+    landed = inputs.observations.select(*LINE_COLUMNS, F.lit(0).alias("_src")).repartition("request_id")
     parsed = (
         parse_bodies(inputs.responses, inputs.fetches, inputs.specs)
         .where(F.col("status") == "ok")
         .select(*LINE_COLUMNS, F.lit(1).alias("_src"))
     )
-    lines = landed.unionByName(parsed).repartition("request_id")
+    lines = landed.unionByName(parsed)
     joined = lines.join(successful_requests(inputs.fetches), "request_id")
     fields = F.struct(*[F.col(c) for c in RAW_FIELDS])
     return (

@@ -28,6 +28,22 @@ def master_detail(spec_series: DataFrame) -> DataFrame:
     )
 
 
+def master_from_responses(fetch_series: DataFrame) -> DataFrame:
+    """The same winners as ``master_detail``, taken straight from per-response
+    rows: per key the row of greatest ``(spec_id, requested_at, request_id)``.
+
+    The later spec wins, and within a spec the newest request, which is what
+    ``spec_series`` followed by ``master_detail`` select; doing it in one
+    aggregation saves the shuffle on ``(spec_id, country, year)``.
+    """
+    return (
+        fetch_series.groupBy("country", "indicator", "year")
+        .agg(F.max(F.struct("spec_id", "requested_at", "request_id", "value")).alias("_w"))
+        .select("country", "year", "indicator",
+                F.col("_w.value").alias("value"), F.col("_w.spec_id").alias("spec_id"))
+    )
+
+
 def master_panel(spec_series: DataFrame) -> DataFrame:
     """The long panel: one value per country, indicator and year; later spec wins."""
     return master_detail(spec_series).select(*MASTER_COLUMNS)

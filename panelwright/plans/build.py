@@ -67,7 +67,7 @@ class PanelPlan:
 
     @cached_property
     def master_detail(self) -> DataFrame:
-        return P.master_detail(self.spec_series)
+        return P.master_from_responses(self.fetch_series)
 
     @cached_property
     def master(self) -> DataFrame:

@@ -15,12 +15,16 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def shared_dir(spark: SparkSession) -> str:
     """The folder every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Jobs write intermediate tables and their outputs below it. When the
-    session names none (a local session, as in tests), a fresh local folder is
-    made and recorded in the session, so later calls agree.
+    Jobs write intermediate tables and their outputs below it. Only a local
+    session (``local[...]`` master, as in tests) may leave it unset; then a
+    fresh local folder is made and recorded in the session, so later calls
+    agree. A cluster session without the setting is an error, since a
+    machine-local folder is not visible to the executors.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None)
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
         path = tempfile.mkdtemp(prefix="panelwright-")
         spark.conf.set(CHECKPOINT_CONF, path)
     spark.sparkContext.setCheckpointDir(path)

@@ -34,11 +34,16 @@ def parse_bodies(responses: DataFrame, fetches: DataFrame, specs: DataFrame) ->
     Columns: ``request_id, line_no, status`` and the raw fields of
     ``RAW_FIELDS``. Copies of a body give copies of its rows; callers that need
     one row per line drop them by ``(request_id, line_no)``.
+
+    Bodies are hash-partitioned by ``request_id`` before parsing, so the parse
+    is spread over all tasks however the table is stored, and the lines come
+    out partitioned the way every later step groups them.
     """
     requests = fetches.select("request_id", "spec_id")
     measure = specs.select("spec_id", "measure_column")
     bodies = (
         responses.select("request_id", "body")
+        .repartition("request_id")
         .join(requests, "request_id", "left")
         .join(measure, "spec_id", "left")
         .select(
@@ -62,22 +67,24 @@ def parse_bodies(responses: DataFrame, fetches: DataFrame, specs: DataFrame) ->
         F.when(~F.col("_known"), F.lit("no_fetch"))
         .when(~accepted, F.lit("bad_header"))
     )
-    data_records = F.slice("_records", 2, F.greatest(F.size("_records") - 1, F.lit(0)))
-    records = F.when(accepted, data_records).otherwise(F.array(F.lit(None).cast("string")))
-    exploded = bodies.select(
-        "request_id",
-        header.alias("_header"),
-        status.alias("_body_status"),
-        F.posexplode(records).alias("_pos", "_record"),
-    )
-    with_fields = exploded.select(
-        "request_id", "_header", "_body_status", "_pos",
-        F.when(F.col("_body_status").isNull(), split_fields(F.col("_record"))).alias("_fields"),
+    # A rejected body keeps one row (position 0, no record) to carry its reason;
+    # an accepted one is exploded into its records, the header at position 0.
+    records = F.when(accepted, F.col("_records")).otherwise(F.array(F.lit(None).cast("string")))
+    exploded = (
+        bodies.select(
+            "request_id",
+            header.alias("_header"),
+            status.alias("_body_status"),
+            F.posexplode(records).alias("_pos", "_record"),
+        )
+        .where(F.col("_body_status").isNotNull() | (F.col("_pos") > 0))
+        .select("request_id", "_header", "_body_status", "_pos",
+                F.when(F.col("_body_status").isNull(), split_fields(F.col("_record"))).alias("_fields"))
     )
     same_width = F.size("_fields") == F.size("_header")
     out = [
         F.col("request_id"),
-        F.when(F.col("_body_status").isNull(), (F.col("_pos") + 1).cast("bigint")).alias("line_no"),
+        F.when(F.col("_body_status").isNull(), F.col("_pos").cast("bigint")).alias("line_no"),
         F.coalesce(
             F.col("_body_status"),
             F.when(same_width, F.lit("ok")).otherwise(F.lit("field_count")),
@@ -87,7 +94,7 @@ def parse_bodies(responses: DataFrame, fetches: DataFrame, specs: DataFrame) ->
         pos = F.array_position(header, name)
         cell = F.when(same_width & (pos > 0), F.element_at("_fields", pos.cast("int")))
         out.append(null_if_missing(cell).alias(name))
-    return with_fields.select(*out)
+    return exploded.select(*out)
 
 
 def response_lines(responses: DataFrame, fetches: DataFrame, specs: DataFrame) -> DataFrame:
