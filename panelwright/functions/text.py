@@ -88,7 +88,18 @@ def lenient_year(c: Column | str) -> Column:
     return F.when(s.rlike(_INTEGER_PATTERN), s.try_cast("bigint")).otherwise(via_double)
 
 
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def text_array(values) -> Column:
+    """A literal ``array<string>``, built as one SQL expression (one call to
+    the JVM instead of one per element)."""
+    return F.expr("array(" + ", ".join(_sql_text(v) for v in values) + ")")
+
+
 def null_if_missing(c: Column | str, tokens=MISSING_TOKENS) -> Column:
     """Null for an empty cell or a missing-value token; other text verbatim."""
     c = _col(c)
-    return F.when((c == "") | c.isin(*tokens), F.lit(None).cast("string")).otherwise(c)
+    missing = (c == "") | F.array_contains(text_array(("",) + tuple(tokens)), c)
+    return F.when(missing, F.lit(None).cast("string")).otherwise(c)

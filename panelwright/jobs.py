@@ -16,6 +16,7 @@ from panelwright.operators import approx, charts, econometrics, fetchlog, qualit
 from panelwright.operators import lines as L
 from panelwright.operators import panel as P
 from panelwright.operators import resolve as R
+from panelwright.plans import statements
 from panelwright.plans.build import PanelPlan, build_panel
 from panelwright.plans.outputs import RunFolder, read_csv
 from panelwright.plans.pipeline import WIDE_SCHEMA, run_panel
@@ -70,6 +71,12 @@ def spec_series(spark, folder):
     return _plan(spark, folder).spec_series
 
 
+def clean_series_sql(spark, folder):
+    """``spec_series`` computed by the statement form of the cleaning."""
+    p = _plan(spark, folder)
+    return statements.clean_series(p.raw.select(*L.RAW_LINE_COLUMNS), p.inputs.specs)
+
+
 # ---- bodies ----------------------------------------------------------------
 
 def response_lines(spark, folder):
@@ -111,7 +118,7 @@ def panel_slice(spark, folder, indicator: str = "UNEMPLOYMENT_RATE", country: st
 
 def preset_complete_panel(spark, folder):
     i = read_inputs(spark, folder)
-    preset = i.with_specs(F.broadcast(i.specs.where(F.col("spec_id").isin(*PRESET_SPEC_IDS))))
+    preset = i.with_specs(i.specs.where(F.col("spec_id").isin(*PRESET_SPEC_IDS)))
     return build_panel(preset).complete
 
 
@@ -237,6 +244,13 @@ def panel_run(spark, folder):
     return master
 
 
+def panel_run_sql(spark, folder):
+    """The whole batch job in its statement form; returns the master it wrote."""
+    master, _ = run_panel(spark, read_inputs(spark, folder), fresh_dir(spark, "panel_run_sql"),
+                          statements_form=True)
+    return master
+
+
 def panel_csv_roundtrip(spark, folder):
     """Write master, wide and complete panels as CSV, read the wide one back."""
     p = _plan(spark, folder)

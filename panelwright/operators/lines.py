@@ -16,10 +16,26 @@ from panelwright.sources.tables import RAW_FIELDS, Inputs
 RAW_LINE_COLUMNS = ("request_id", "line_no", "spec_id", "requested_at") + RAW_FIELDS
 TYPED_COLUMNS = ("request_id", "line_no", "spec_id", "country", "indicator_raw", "year", "value")
 
+# What a line needs from its spec: where its measure code is, which codes to
+# keep, and the indicator it feeds.
+RULE_COLUMNS = ("measure_column", "allow_list", "indicator")
 
-def successful_requests(fetches: DataFrame) -> DataFrame:
-    """Requests that got a response (HTTP 200): ``request_id, spec_id, requested_at``."""
-    return fetches.where(F.col("status_code") == 200).select("request_id", "spec_id", "requested_at")
+
+def request_rules(fetches: DataFrame, specs: DataFrame) -> DataFrame:
+    """The request log with each request's spec rules joined on, once.
+
+    Columns: ``request_id, spec_id, requested_at, status_code`` and
+    ``RULE_COLUMNS``. The spec table is configuration-sized, so the planner
+    broadcasts it by its own size estimate; the request log grows with the
+    data and is joined by ``request_id`` like any large table.
+    """
+    rules = specs.select("spec_id", *RULE_COLUMNS)
+    return fetches.select("request_id", "spec_id", "requested_at", "status_code").join(rules, "spec_id", "left")
+
+
+def successful_requests(rules: DataFrame) -> DataFrame:
+    """Requests that got a response (HTTP 200), with their spec rules."""
+    return rules.where(F.col("status_code") == 200).drop("status_code")
 
 
 def raw_lines(inputs: Inputs) -> DataFrame:
@@ -31,20 +47,29 @@ def raw_lines(inputs: Inputs) -> DataFrame:
     downstream all group by keys that start with ``request_id``, so they reuse
     this one exchange. When a line exists in both sources, the landed copy wins.
     """
+    rules = request_rules(inputs.fetches, inputs.specs)
     landed = inputs.observations.select(*LINE_COLUMNS, F.lit(0).alias("_src")).repartition("request_id")
     parsed = (
-        parse_bodies(inputs.responses, inputs.fetches, inputs.specs)
+        parse_bodies(inputs.responses, rules)
         .where(F.col("status") == "ok")
         .select(*LINE_COLUMNS, F.lit(1).alias("_src"))
     )
-    lines = landed.unionByName(parsed)
-    joined = lines.join(successful_requests(inputs.fetches), "request_id")
+    return resolve_sources(landed.unionByName(parsed), rules)
+
+
+def resolve_sources(lines: DataFrame, rules: DataFrame) -> DataFrame:
+    """One row per ``(request_id, line_no)`` of a successful request; among
+    copies the lowest ``_src`` wins (a landed line before a parsed one).
+
+    Output: ``RAW_LINE_COLUMNS`` followed by the spec's ``RULE_COLUMNS``.
+    """
+    joined = lines.join(successful_requests(rules), "request_id")
     fields = F.struct(*[F.col(c) for c in RAW_FIELDS])
     return (
-        joined.groupBy("request_id", "line_no", "spec_id", "requested_at")
+        joined.groupBy("request_id", "line_no", "spec_id", "requested_at", *RULE_COLUMNS)
         .agg(F.min_by(fields, F.col("_src")).alias("_raw"))
         .select("request_id", "line_no", "spec_id", "requested_at",
-                *[F.col(f"_raw.{c}").alias(c) for c in RAW_FIELDS])
+                *[F.col(f"_raw.{c}").alias(c) for c in RAW_FIELDS], *RULE_COLUMNS)
     )
 
 
@@ -56,11 +81,11 @@ def measure_field(measure_column: F.Column) -> F.Column:
     )
 
 
-def typed_with_raw(raw: DataFrame, specs: DataFrame) -> DataFrame:
-    """Raw lines plus their typed fields ``country, indicator_raw, year, value``."""
-    measure = specs.select("spec_id", "measure_column")
-    return raw.join(measure, "spec_id", "left").select(
-        *RAW_LINE_COLUMNS,
+def typed_with_raw(raw: DataFrame) -> DataFrame:
+    """Raw lines (with their spec rules) plus the typed fields ``country,
+    indicator_raw, year, value``."""
+    return raw.select(
+        *RAW_LINE_COLUMNS, *RULE_COLUMNS,
         norm_country("REF_AREA").alias("country"),
         norm_code(measure_field(F.col("measure_column"))).alias("indicator_raw"),
         lenient_year("TIME_PERIOD").alias("year"),
@@ -72,9 +97,9 @@ def is_valid() -> F.Column:
     return F.col("country").isNotNull() & F.col("year").isNotNull() & F.col("value").isNotNull()
 
 
-def typed_lines(raw: DataFrame, specs: DataFrame) -> DataFrame:
+def typed_lines(raw: DataFrame) -> DataFrame:
     """One typed row per raw line (see ``panelwright.functions.text``)."""
-    return typed_with_raw(raw, specs).select(*TYPED_COLUMNS)
+    return typed_with_raw(raw).select(*TYPED_COLUMNS)
 
 
 def valid_lines(typed: DataFrame) -> DataFrame:

@@ -84,11 +84,10 @@ def cleaning_funnel(specs: DataFrame, fetches: DataFrame, typed_raw: DataFrame,
         fetches.where(F.col("status_code") == 200)
         .groupBy("spec_id").agg(F.count(F.lit(1)).alias("n_requests"))
     )
-    rules = specs.select("spec_id", "allow_list")
     listed = F.col("allow_list").isNull() | F.coalesce(
         F.array_contains("allow_list", F.col("indicator_raw")), F.lit(False))
     lines = (
-        typed_raw.join(rules, "spec_id", "left")
+        typed_raw
         .groupBy("spec_id")
         .agg(
             F.count(F.lit(1)).alias("n_lines"),

@@ -19,15 +19,13 @@ from pyspark.sql import functions as F
 from panelwright.operators.lines import is_valid
 
 
-def _with_spec_rules(valid: DataFrame, specs: DataFrame) -> DataFrame:
-    rules = specs.select("spec_id", "indicator", "allow_list")
-    return valid.join(rules, "spec_id")
-
-
-def allowed_lines(valid_raw: DataFrame, specs: DataFrame) -> DataFrame:
+def allowed_lines(valid_raw: DataFrame) -> DataFrame:
     """Valid lines of specs with an allow-list whose code is listed, with the
-    0-based list position as ``priority`` (lower is better)."""
-    v = _with_spec_rules(valid_raw, specs)
+    0-based list position as ``priority`` (lower is better).
+
+    ``valid_raw`` carries each line's spec rules (``allow_list``, ``indicator``).
+    """
+    v = valid_raw
     pos = F.array_position("allow_list", F.col("indicator_raw"))
     return v.where(F.col("allow_list").isNotNull() & (pos > 0)).select(
         "request_id", "line_no", "spec_id", "country", "indicator_raw", "year", "value",
@@ -35,14 +33,14 @@ def allowed_lines(valid_raw: DataFrame, specs: DataFrame) -> DataFrame:
     )
 
 
-def resolve_responses(valid_raw: DataFrame, specs: DataFrame) -> DataFrame:
+def resolve_responses(valid_raw: DataFrame) -> DataFrame:
     """One row per ``(request_id, country, year)``: the line each response keeps.
 
     Columns: ``request_id, country, year, spec_id, requested_at, indicator,
     has_list, indicator_raw, priority, line_no, value``. ``priority`` is null
     for specs without an allow-list.
     """
-    v = _with_spec_rules(valid_raw, specs)
+    v = valid_raw
     has_list = F.col("allow_list").isNotNull()
     pos = F.array_position("allow_list", F.col("indicator_raw"))
     kept = v.where(~has_list | (pos > 0)).select(

@@ -27,7 +27,7 @@ class PanelPlan:
 
     @cached_property
     def typed_raw(self) -> DataFrame:
-        return L.typed_with_raw(self.raw, self.inputs.specs)
+        return L.typed_with_raw(self.raw)
 
     @cached_property
     def typed(self) -> DataFrame:
@@ -47,11 +47,11 @@ class PanelPlan:
 
     @cached_property
     def allowed(self) -> DataFrame:
-        return R.allowed_lines(self.valid_raw, self.inputs.specs)
+        return R.allowed_lines(self.valid_raw)
 
     @cached_property
     def resolved(self) -> DataFrame:
-        return R.resolve_responses(self.valid_raw, self.inputs.specs)
+        return R.resolve_responses(self.valid_raw)
 
     @cached_property
     def fetch_series(self) -> DataFrame:

@@ -16,8 +16,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+# Headed CSV: cells with commas or quotes are quoted, quotes doubled; a null
+# is an empty cell and an empty string a quoted empty cell ("").
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": ""}
 
+# Reading back, an unquoted empty cell is reported as the null text and a
+# quoted one as the empty text. Spark maps both to null when they are equal, so
+# the null text is set to one that no cell can hold; unquoted empty cells still
+# read as null and "" stays an empty string.
+READ_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "\u0000"}
+
 
 class FileSystem:
     """The Hadoop file system behind a path, as Spark itself sees it."""
@@ -104,8 +112,9 @@ class RunFolder:
         out = df.orderBy(*sort_by) if sort_by else df
         return self._commit(name, lambda p: out.write.options(**CSV_OPTIONS).csv(p))
 
-    def write_parquet(self, name: str, df: DataFrame) -> str:
-        return self._commit(name, lambda p: df.write.parquet(p))
+    def write_parquet(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+        return self._commit(name, lambda p: writer.parquet(p))
 
     def read_parquet(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.location(name))
@@ -130,4 +139,4 @@ def current_run(spark: SparkSession, root: str) -> str | None:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a headed CSV output back with an explicit schema."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**READ_CSV_OPTIONS).csv(path)

@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared work folder and size-checked broadcasts."""
+"""Session-level helpers: the shared work folder below ``spark.checkpoint.dir``."""
 
 from __future__ import annotations
 
@@ -6,8 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -45,16 +44,6 @@ def local_path(path: str) -> str | None:
     return path
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only when it holds at most ``max_rows`` rows.
-
-    The count is one cheap job over a configuration-sized table; a larger
-    table is left to the planner, which then shuffles both sides instead.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def is_local_dir(path: str) -> bool:
     p = local_path(path)
     return p is not None and os.path.isdir(p)

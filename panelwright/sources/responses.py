@@ -28,24 +28,23 @@ LINE_COLUMNS = ("request_id", "line_no") + RAW_FIELDS
 REQUIRED_FIELDS = ("REF_AREA", "TIME_PERIOD", "OBS_VALUE")
 
 
-def parse_bodies(responses: DataFrame, fetches: DataFrame, specs: DataFrame) -> DataFrame:
+def parse_bodies(responses: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per accepted record and per rejected body or record.
 
-    Columns: ``request_id, line_no, status`` and the raw fields of
-    ``RAW_FIELDS``. Copies of a body give copies of its rows; callers that need
+    ``rules`` is the request log with each request's ``measure_column``
+    (``panelwright.operators.lines.request_rules``). Columns: ``request_id,
+    line_no, status`` and the raw fields of ``RAW_FIELDS``. Copies of a body give copies of its rows; callers that need
     one row per line drop them by ``(request_id, line_no)``.
 
     Bodies are hash-partitioned by ``request_id`` before parsing, so the parse
     is spread over all tasks however the table is stored, and the lines come
     out partitioned the way every later step groups them.
     """
-    requests = fetches.select("request_id", "spec_id")
-    measure = specs.select("spec_id", "measure_column")
+    requests = rules.select("request_id", "spec_id", "measure_column")
     bodies = (
         responses.select("request_id", "body")
         .repartition("request_id")
         .join(requests, "request_id", "left")
-        .join(measure, "spec_id", "left")
         .select(
             "request_id",
             F.col("spec_id").isNotNull().alias("_known"),
@@ -97,13 +96,18 @@ def parse_bodies(responses: DataFrame, fetches: DataFrame, specs: DataFrame) ->
     return exploded.select(*out)
 
 
+def _rules(fetches: DataFrame, specs: DataFrame) -> DataFrame:
+    return fetches.select("request_id", "spec_id").join(
+        specs.select("spec_id", "measure_column"), "spec_id", "left")
+
+
 def response_lines(responses: DataFrame, fetches: DataFrame, specs: DataFrame) -> DataFrame:
     """Accepted records as raw text lines, one row per ``(request_id, line_no)``.
 
     Empty cells and missing-value tokens are null; other cells are verbatim;
     fields absent from a body's header are null.
     """
-    parsed = parse_bodies(responses, fetches, specs)
+    parsed = parse_bodies(responses, _rules(fetches, specs))
     return (
         parsed.where(F.col("status") == "ok")
         .select(*LINE_COLUMNS)
@@ -113,7 +117,7 @@ def response_lines(responses: DataFrame, fetches: DataFrame, specs: DataFrame) -
 
 def rejected_responses(responses: DataFrame, fetches: DataFrame, specs: DataFrame) -> DataFrame:
     """Rejected bodies (``line_no`` null) and rejected records, with a reason."""
-    parsed = parse_bodies(responses, fetches, specs)
+    parsed = parse_bodies(responses, _rules(fetches, specs))
     return (
         parsed.where(F.col("status") != "ok")
         .select("request_id", "line_no", F.col("status").alias("reason"))

@@ -7,12 +7,6 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from panelwright.session import broadcast_if_small
-
-# A spec table is configuration: one row per series the job is asked to build.
-# Above this many rows it is no longer broadcast but joined by shuffle.
-MAX_BROADCAST_SPECS = 100_000
-
 OBSERVATION_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()),
     T.StructField("line_no", T.LongType()),
@@ -66,9 +60,10 @@ def read_inputs(spark: SparkSession, folder: str) -> Inputs:
     """Read ``observations``, ``responses``, ``fetches`` and ``series_specs``
     Parquet tables from ``folder``.
 
-    The spec table is broadcast to every join when it is configuration-sized
-    (checked by one count); the other tables grow with the data and are left
-    to the planner.
+    No join side is forced to broadcast: the spec table is configuration and
+    small, and the planner broadcasts it by its own size estimate
+    (``spark.sql.autoBroadcastJoinThreshold``); the other tables grow with the
+    data and are joined by shuffle once they exceed that bound.
     """
     def table(name: str) -> DataFrame:
         return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -77,5 +72,5 @@ def read_inputs(spark: SparkSession, folder: str) -> Inputs:
         observations=table("observations"),
         responses=table("responses"),
         fetches=table("fetches"),
-        specs=broadcast_if_small(table("series_specs"), MAX_BROADCAST_SPECS),
+        specs=table("series_specs"),
     )
