@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from panelwright.operators.upsert import LatestTable
 
 # The headline indicators of the wide panel, in their column order.
 HEADLINE = ("CPI_YOY", "UNEMPLOYMENT_RATE", "GDP_GROWTH_REAL", "RATE")
@@ -115,3 +118,29 @@ def panel_slice(master: DataFrame, indicator: str, country: str | None = None) -
     if country is not None:
         cond = cond & (F.col("country") == F.lit(country))
     return master.where(cond).select(*MASTER_COLUMNS)
+
+
+# A master table that is updated by merges keeps each key's provenance, so an
+# incoming row can be compared with the one it would replace.
+MASTER_HISTORY_COLUMNS = ("country", "year", "indicator", "value", "spec_id", "requested_at", "request_id")
+
+
+def master_history(spark: SparkSession, path: str) -> LatestTable:
+    """The updatable master table at ``path``: per ``(country, indicator,
+    year)`` the row of greatest ``(spec_id, requested_at, request_id)``."""
+    schema = T.StructType([
+        T.StructField("country", T.StringType()), T.StructField("year", T.LongType()),
+        T.StructField("indicator", T.StringType()), T.StructField("value", T.DoubleType()),
+        T.StructField("spec_id", T.LongType()), T.StructField("requested_at", T.TimestampNTZType()),
+        T.StructField("request_id", T.LongType()),
+    ])
+    return LatestTable(spark, path, schema, ("country", "indicator", "year"),
+                       ("spec_id", "requested_at", "request_id"))
+
+
+def upsert_master(table: LatestTable, fetch_series: DataFrame) -> bool:
+    """Merge per-response series rows into an updatable master table: per key
+    the incoming row replaces the stored one when its ``(spec_id,
+    requested_at, request_id)`` is greater; new keys are inserted; nothing is
+    deleted. Merging the same rows again changes nothing."""
+    return table.merge(fetch_series.select(*MASTER_HISTORY_COLUMNS))

@@ -17,7 +17,7 @@ Outcome of each body and record (column ``status``):
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.functions.csvtext import split_fields, split_records
@@ -33,8 +33,9 @@ def parse_bodies(responses: DataFrame, rules: DataFrame) -> DataFrame:
 
     ``rules`` is the request log with each request's ``measure_column``
     (``panelwright.operators.lines.request_rules``). Columns: ``request_id,
-    line_no, status`` and the raw fields of ``RAW_FIELDS``. Copies of a body give copies of its rows; callers that need
-    one row per line drop them by ``(request_id, line_no)``.
+    line_no, status`` and the raw fields of ``RAW_FIELDS``. Copies of a body
+    give copies of its rows; callers that need one row per line drop them by
+    ``(request_id, line_no)``.
 
     Bodies are hash-partitioned by ``request_id`` before parsing, so the parse
     is spread over all tasks however the table is stored, and the lines come
@@ -57,29 +58,45 @@ def parse_bodies(responses: DataFrame, rules: DataFrame) -> DataFrame:
         )
     )
     header = F.col("_header")
-    has_all = F.lit(True)
-    for name in REQUIRED_FIELDS:
-        has_all = has_all & (F.array_position(header, name) > 0)
-    has_all = has_all & F.coalesce(F.array_position(header, F.col("measure_column")) > 0, F.lit(False))
-    accepted = F.coalesce(F.col("_known") & has_all, F.lit(False))
-    status = (
-        F.when(~F.col("_known"), F.lit("no_fetch"))
-        .when(~accepted, F.lit("bad_header"))
-    )
+    accepted, status = header_check(header, F.col("_known"), F.col("measure_column"))
     # A rejected body keeps one row (position 0, no record) to carry its reason;
     # an accepted one is exploded into its records, the header at position 0.
     records = F.when(accepted, F.col("_records")).otherwise(F.array(F.lit(None).cast("string")))
-    exploded = (
-        bodies.select(
-            "request_id",
-            header.alias("_header"),
-            status.alias("_body_status"),
-            F.posexplode(records).alias("_pos", "_record"),
-        )
-        .where(F.col("_body_status").isNotNull() | (F.col("_pos") > 0))
+    exploded = bodies.select(
+        "request_id",
+        header.alias("_header"),
+        status.alias("_body_status"),
+        F.posexplode(records).alias("_pos", "_record"),
+    )
+    return lines_from_records(exploded)
+
+
+def header_check(header: Column, known: Column, measure_column: Column) -> tuple[Column, Column]:
+    """``(accepted, status)`` of a body from its header fields: status is
+    ``no_fetch`` or ``bad_header`` for a rejected body and null otherwise."""
+    has_all = F.lit(True)
+    for name in REQUIRED_FIELDS:
+        has_all = has_all & (F.array_position(header, name) > 0)
+    has_all = has_all & F.coalesce(F.array_position(header, measure_column) > 0, F.lit(False))
+    accepted = F.coalesce(known & has_all, F.lit(False))
+    status = F.when(~known, F.lit("no_fetch")).when(~accepted, F.lit("bad_header"))
+    return accepted, status
+
+
+def lines_from_records(records: DataFrame) -> DataFrame:
+    """Records to output rows, by the rules in the module docstring.
+
+    ``records`` has ``request_id``, ``_header`` (the header's fields),
+    ``_body_status`` (null for an accepted body), ``_pos`` (the record's
+    number, the header being 0) and ``_record`` (its text). A rejected body
+    contributes one row, which becomes its rejection.
+    """
+    fielded = (
+        records.where(F.col("_body_status").isNotNull() | (F.col("_pos") > 0))
         .select("request_id", "_header", "_body_status", "_pos",
                 F.when(F.col("_body_status").isNull(), split_fields(F.col("_record"))).alias("_fields"))
     )
+    header = F.col("_header")
     same_width = F.size("_fields") == F.size("_header")
     out = [
         F.col("request_id"),
@@ -93,7 +110,7 @@ def parse_bodies(responses: DataFrame, rules: DataFrame) -> DataFrame:
         pos = F.array_position(header, name)
         cell = F.when(same_width & (pos > 0), F.element_at("_fields", pos.cast("int")))
         out.append(null_if_missing(cell).alias(name))
-    return exploded.select(*out)
+    return fielded.select(*out)
 
 
 def _rules(fetches: DataFrame, specs: DataFrame) -> DataFrame:
