@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Headed CSV: cells with commas or quotes are quoted, quotes doubled; a null
@@ -112,6 +113,36 @@ class RunFolder:
         out = df.orderBy(*sort_by) if sort_by else df
         return self._commit(name, lambda p: out.write.options(**CSV_OPTIONS).csv(p))
 
+    def write_csv_split(self, names: dict, df: DataFrame, split_by: str, sort_by: Sequence[str],
+                        on_commit=None) -> list[str]:
+        """Write one headed CSV output per value of ``split_by`` in one job.
+
+        ``names`` maps each value to its output name. The rows are sorted by
+        ``split_by`` and ``sort_by`` once and written partitioned by
+        ``split_by``; each value's folder is then committed by rename, in the
+        order of ``names``, and ``on_commit`` is called with its name. A value
+        without rows gets a header-only output.
+        """
+        staging = f"{self.path}/_staging/split-{uuid.uuid4().hex[:12]}"
+        wanted = df.where(F.col(split_by).isin(*names))
+        wanted.orderBy(split_by, *sort_by).write.partitionBy(split_by).options(**CSV_OPTIONS).csv(staging)
+        columns = [c for c in df.columns if c != split_by]
+        committed = []
+        for value, name in names.items():
+            part = f"{staging}/{split_by}={value}"
+            if self.fs.exists(part):
+                final = self.location(name)
+                self.fs.mkdirs(final.rsplit("/", 1)[0])
+                if not self.fs.rename(part, final):
+                    raise OSError(f"could not commit {part} as {final}")
+            else:
+                empty = df.sparkSession.createDataFrame([], df.select(*columns).schema)
+                self._commit(name, lambda p: empty.coalesce(1).write.options(**CSV_OPTIONS).csv(p))
+            committed.append(name)
+            if on_commit is not None:
+                on_commit(name)
+        return committed
+
     def write_parquet(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
         writer = df.write.partitionBy(*partition_by) if partition_by else df.write
         return self._commit(name, lambda p: writer.parquet(p))
