@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwright.operators.lines import is_valid
+from panelwright.operators.ranking import change_counts
 
 
 def quality_summary(fetch_series: DataFrame) -> DataFrame:
@@ -177,28 +178,18 @@ def spec_overlap(specs: DataFrame, spec_series: DataFrame, master_detail: DataFr
 def value_revisions(fetch_series: DataFrame) -> DataFrame:
     """Keys whose value changed between successive responses of a spec.
 
-    Responses are ordered per spec by ``(requested_at, request_id)``.
+    Responses are ordered per spec by ``(requested_at, request_id)``. A key
+    of an area present in every request has one row per request of its spec,
+    so the changes are counted over a range-partitioned sort
+    (``panelwright.operators.ranking.change_counts``) rather than a window
+    holding the whole key in one task. A key has two distinct values exactly
+    when some consecutive pair differs, so no distinct count is needed.
     """
-    w = Window.partitionBy("spec_id", "country", "year").orderBy("requested_at", "request_id")
-    changed = (F.lag("value").over(w).isNotNull() & (F.lag("value").over(w) != F.col("value")))
-    steps = fetch_series.select(
-        "spec_id", "country", "year", "requested_at", "request_id", "value",
-        changed.cast("int").alias("_chg"),
-    )
-    ordered = F.struct("requested_at", "request_id", "value")
-    return (
-        steps.groupBy("spec_id", "country", "year")
-        .agg(
-            F.count(F.lit(1)).cast("bigint").alias("n_requests"),
-            F.sum("_chg").cast("bigint").alias("n_changes"),
-            F.min(ordered).alias("_first"),
-            F.max(ordered).alias("_last"),
-            F.count_distinct("value").alias("_nv"),
-        )
-        .where((F.col("n_requests") >= 2) & (F.col("_nv") >= 2))
-        .select("spec_id", "country", "year", "n_requests", "n_changes",
-                F.col("_first.value").alias("first_value"), F.col("_last.value").alias("last_value"))
-    )
+    counts = change_counts(fetch_series, ["spec_id", "country", "year"],
+                           ["requested_at", "request_id"], "value")
+    return counts.where((F.col("n_rows") >= 2) & (F.col("n_changes") >= 1)).select(
+        "spec_id", "country", "year",
+        F.col("n_rows").alias("n_requests"), "n_changes", "first_value", "last_value")
 
 
 def country_counts_per_year(master: DataFrame, complete: DataFrame) -> DataFrame:

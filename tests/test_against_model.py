@@ -188,3 +188,17 @@ def test_fixed_effects_estimates(case):
     beta2 = np.linalg.lstsq(np.column_stack([x, cdum, ydum]), y, rcond=None)[0][0]
     assert (two["n_obs"], two["n_countries"], two["n_years"]) == (len(data), len(countries), len(years))
     assert two["slope"] == pytest.approx(beta2, rel=1e-6)
+
+
+def test_value_revisions(case):
+    plan, b, _ = case
+    history = defaultdict(list)
+    for (rid, c, y), v in b["fetch_series"].items():
+        history[(v["spec_id"], c, y)].append((v["requested_at"], rid, v["value"]))
+    expected = set()
+    for key, hist in history.items():
+        values = [h[2] for h in sorted(hist)]
+        changes = sum(1 for a, z in zip(values, values[1:]) if a != z)
+        if len(values) >= 2 and len(set(values)) >= 2:
+            expected.add((*key, len(values), changes, values[0], values[-1]))
+    assert rows(quality.value_revisions(plan.fetch_series)) == expected

@@ -39,3 +39,23 @@ def test_wide_adds_one_exchange(plan):
 def test_scan_reads_only_needed_columns(plan):
     text = plan.master._jdf.queryExecution().executedPlan().toString()
     assert "OBS_COMMENT" not in text and "REF_AREA_LABEL" not in text
+
+
+def test_large_groups_are_range_partitioned(spark):
+    from pyspark.sql import functions as F
+
+    from panelwright.operators.ranking import change_counts, positions
+
+    # One made-up group holding most rows, spread over several range partitions.
+    df = spark.range(0, 50_000).select(
+        F.when(F.col("id") < 45_000, F.lit("hot")).otherwise(F.concat(F.lit("k"), (F.col("id") % 7).cast("string"))).alias("g"),
+        F.col("id").alias("o"),
+        (F.col("id") / 1000).cast("int").cast("double").alias("v"),
+    ).repartition(8)
+    pos = positions(df, ["g"], ["o"], "p")
+    assert pos.where("g = 'hot'").agg(F.min("p"), F.max("p"), F.count_distinct("p")).first() == (0, 44_999, 45_000)
+    hot = pos.where("g = 'hot'").select((F.col("p") == F.col("o")).alias("same")).distinct().collect()
+    assert [r["same"] for r in hot] == [True]
+    counts = {r["g"]: r for r in change_counts(df, ["g"], ["o"], "v").collect()}
+    assert (counts["hot"]["n_rows"], counts["hot"]["n_changes"]) == (45_000, 44)
+    assert (counts["hot"]["first_value"], counts["hot"]["last_value"]) == (0.0, 44.0)
