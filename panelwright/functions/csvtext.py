@@ -51,3 +51,15 @@ def split_fields(record: Column) -> Column:
     raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
     return F.when(F.instr(record, '"') == 0, F.split(record, ",", -1)).otherwise(
         F.transform(raw, unquote))
+
+
+def split_fields_sql(record: str) -> str:
+    """``split_fields`` as Spark SQL text over the SQL expression ``record``.
+
+    Plans built from many column expressions cost one call into the JVM per
+    expression node; a projection written as SQL text costs one call in all.
+    """
+    unquoted = (f"CASE WHEN f RLIKE r'{_QUOTED}' "
+                "THEN regexp_replace(substring(f, 2, length(f) - 2), '\"\"', '\"') ELSE f END")
+    return (f"CASE WHEN instr({record}, '\"') = 0 THEN split({record}, ',', -1) "
+            f"ELSE transform(regexp_extract_all(concat(',', {record}), r'{_FIELD}', 1), f -> {unquoted}) END")

@@ -89,7 +89,17 @@ def lenient_year(c: Column | str) -> Column:
 
 
 def _sql_text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A Spark SQL string literal of ``value``; characters outside printable
+    ASCII are written as ``\\uXXXX`` escapes."""
+    out = []
+    for ch in value:
+        if ch in "\\'":
+            out.append("\\" + ch)
+        elif " " <= ch <= "~":
+            out.append(ch)
+        else:
+            out.append(f"\\u{ord(ch):04x}")
+    return "'" + "".join(out) + "'"
 
 
 def text_array(values) -> Column:
@@ -98,6 +108,32 @@ def text_array(values) -> Column:
     return F.expr("array(" + ", ".join(_sql_text(v) for v in values) + ")")
 
 
+def strip_ws_sql(expr: str) -> str:
+    """``strip_ws`` as Spark SQL text over the SQL expression ``expr``."""
+    return f"btrim(CAST({expr} AS STRING), {_sql_text(WHITE_SPACE)})"
+
+
+def lenient_double_sql(expr: str) -> str:
+    """``lenient_double`` as Spark SQL text."""
+    s = strip_ws_sql(expr)
+    return f"CASE WHEN {s} RLIKE r'{NUMBER_PATTERN}' THEN try_cast({s} AS DOUBLE) END"
+
+
+def lenient_year_sql(expr: str) -> str:
+    """``lenient_year`` as Spark SQL text."""
+    s = strip_ws_sql(expr)
+    d = lenient_double_sql(expr)
+    return (f"CASE WHEN {s} RLIKE r'{_INTEGER_PATTERN}' THEN try_cast({s} AS BIGINT) "
+            f"WHEN {d} = floor({d}) AND {d} >= {_BIGINT_LOW!r} AND {d} < {_BIGINT_HIGH!r} "
+            f"THEN CAST({d} AS BIGINT) END")
+
+
+def null_if_missing_sql(expr: str, tokens=MISSING_TOKENS) -> str:
+    """``null_if_missing`` as Spark SQL text over the SQL expression ``expr``."""
+    listed = ", ".join(_sql_text(v) for v in ("",) + tuple(tokens))
+    return f"CASE WHEN array_contains(array({listed}), {expr}) THEN NULL ELSE {expr} END"
+
+
 def null_if_missing(c: Column | str, tokens=MISSING_TOKENS) -> Column:
     """Null for an empty cell or a missing-value token; other text verbatim."""
     c = _col(c)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelwright.functions.text import lenient_double, lenient_year, norm_code, norm_country
+from panelwright.functions.text import lenient_double_sql, lenient_year_sql, strip_ws_sql
 from panelwright.sources.responses import LINE_COLUMNS, parse_bodies
 from panelwright.sources.tables import RAW_FIELDS, Inputs
 
@@ -81,15 +81,20 @@ def measure_field(measure_column: F.Column) -> F.Column:
     )
 
 
+MEASURE_FIELD_SQL = "CASE measure_column WHEN 'MEASURE' THEN MEASURE WHEN 'TRANSACTION' THEN TRANSACTION END"
+
+
 def typed_with_raw(raw: DataFrame) -> DataFrame:
     """Raw lines (with their spec rules) plus the typed fields ``country,
-    indicator_raw, year, value``."""
-    return raw.select(
+    indicator_raw, year, value`` (rules in ``panelwright.functions.text``).
+
+    The projection is written as SQL text, which builds it in one call."""
+    return raw.selectExpr(
         *RAW_LINE_COLUMNS, *RULE_COLUMNS,
-        norm_country("REF_AREA").alias("country"),
-        norm_code(measure_field(F.col("measure_column"))).alias("indicator_raw"),
-        lenient_year("TIME_PERIOD").alias("year"),
-        lenient_double("OBS_VALUE").alias("value"),
+        f"upper({strip_ws_sql('REF_AREA')}) AS country",
+        f"{strip_ws_sql(MEASURE_FIELD_SQL)} AS indicator_raw",
+        f"{lenient_year_sql('TIME_PERIOD')} AS year",
+        f"{lenient_double_sql('OBS_VALUE')} AS value",
     )
 
 

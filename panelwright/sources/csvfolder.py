@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelwright.functions.csvtext import split_fields
+from panelwright.functions.csvtext import split_fields_sql
 from panelwright.sources.responses import LINE_COLUMNS, header_check, lines_from_records
 
 # The request a file answers is the number its file name starts with.
@@ -58,8 +58,8 @@ def scan_csv_folder(spark: SparkSession, folder: str, rules: DataFrame) -> DataF
     returns them for stored bodies (``request_id, line_no, status`` and the raw
     fields). ``rules`` gives each request's ``measure_column``."""
     records = file_records(spark, folder)
-    headers = records.where(F.col("_pos") == 0).select(
-        "request_id", split_fields(F.col("_record")).alias("_header"))
+    headers = records.where(F.col("_pos") == 0).selectExpr(
+        "request_id", f"{split_fields_sql('_record')} AS _header")
     requests = rules.select("request_id", "spec_id", "measure_column")
     checked = headers.join(requests, "request_id", "left")
     accepted, status = header_check(F.col("_header"), F.col("spec_id").isNotNull(), F.col("measure_column"))

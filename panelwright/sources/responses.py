@@ -20,8 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelwright.functions.csvtext import split_fields, split_records
-from panelwright.functions.text import null_if_missing
+from panelwright.functions.csvtext import split_fields_sql, split_records
+from panelwright.functions.text import null_if_missing_sql
 from panelwright.sources.tables import RAW_FIELDS
 
 LINE_COLUMNS = ("request_id", "line_no") + RAW_FIELDS
@@ -52,9 +52,9 @@ def parse_bodies(responses: DataFrame, rules: DataFrame) -> DataFrame:
             "measure_column",
             split_records(F.col("body")).alias("_records"),
         )
-        .select(
+        .selectExpr(
             "request_id", "_known", "measure_column", "_records",
-            split_fields(F.element_at("_records", 1)).alias("_header"),
+            f"{split_fields_sql('element_at(_records, 1)')} AS _header",
         )
     )
     header = F.col("_header")
@@ -91,26 +91,22 @@ def lines_from_records(records: DataFrame) -> DataFrame:
     number, the header being 0) and ``_record`` (its text). A rejected body
     contributes one row, which becomes its rejection.
     """
-    fielded = (
-        records.where(F.col("_body_status").isNotNull() | (F.col("_pos") > 0))
-        .select("request_id", "_header", "_body_status", "_pos",
-                F.when(F.col("_body_status").isNull(), split_fields(F.col("_record"))).alias("_fields"))
-    )
-    header = F.col("_header")
-    same_width = F.size("_fields") == F.size("_header")
+    # Written as SQL text: one call builds each projection, however many
+    # expression nodes it has.
+    fielded = records.where("_body_status IS NOT NULL OR _pos > 0").selectExpr(
+        "request_id", "_header", "_body_status", "_pos",
+        f"CASE WHEN _body_status IS NULL THEN {split_fields_sql('_record')} END AS _fields")
+    same_width = "size(_fields) = size(_header)"
     out = [
-        F.col("request_id"),
-        F.when(F.col("_body_status").isNull(), F.col("_pos").cast("bigint")).alias("line_no"),
-        F.coalesce(
-            F.col("_body_status"),
-            F.when(same_width, F.lit("ok")).otherwise(F.lit("field_count")),
-        ).alias("status"),
+        "request_id",
+        "CASE WHEN _body_status IS NULL THEN CAST(_pos AS BIGINT) END AS line_no",
+        f"coalesce(_body_status, CASE WHEN {same_width} THEN 'ok' ELSE 'field_count' END) AS status",
     ]
     for name in RAW_FIELDS:
-        pos = F.array_position(header, name)
-        cell = F.when(same_width & (pos > 0), F.element_at("_fields", pos.cast("int")))
-        out.append(null_if_missing(cell).alias(name))
-    return fielded.select(*out)
+        pos = f"array_position(_header, '{name}')"
+        cell = f"CASE WHEN {same_width} AND {pos} > 0 THEN element_at(_fields, CAST({pos} AS INT)) END"
+        out.append(f"{null_if_missing_sql(cell)} AS {name}")
+    return fielded.selectExpr(*out)
 
 
 def _rules(fetches: DataFrame, specs: DataFrame) -> DataFrame:

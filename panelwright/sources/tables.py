@@ -31,6 +31,35 @@ RESPONSE_SCHEMA = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+FETCH_SCHEMA = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("run_id", T.LongType()),
+    T.StructField("spec_id", T.LongType()),
+    T.StructField("attempt", T.IntegerType()),
+    T.StructField("requested_at", T.TimestampNTZType()),
+    T.StructField("status_code", T.IntegerType()),
+    T.StructField("url", T.StringType()),
+])
+
+SPEC_SCHEMA = T.StructType([
+    T.StructField("spec_id", T.LongType()),
+    T.StructField("indicator", T.StringType()),
+    T.StructField("dataflow", T.StringType()),
+    T.StructField("measure_column", T.StringType()),
+    T.StructField("allow_list", T.ArrayType(T.StringType())),
+    T.StructField("start_year", T.LongType()),
+    T.StructField("end_year", T.LongType()),
+    T.StructField("source_url", T.StringType()),
+    T.StructField("out_name", T.StringType()),
+])
+
+SCHEMAS = {
+    "observations": OBSERVATION_SCHEMA,
+    "responses": RESPONSE_SCHEMA,
+    "fetches": FETCH_SCHEMA,
+    "series_specs": SPEC_SCHEMA,
+}
+
 # The raw text fields of one observation line that cleaning looks at.
 RAW_FIELDS = ("REF_AREA", "MEASURE", "TRANSACTION", "TIME_PERIOD", "OBS_VALUE")
 
@@ -66,7 +95,8 @@ def read_inputs(spark: SparkSession, folder: str) -> Inputs:
     data and are joined by shuffle once they exceed that bound.
     """
     def table(name: str) -> DataFrame:
-        return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+        # Explicit schemas: no footer has to be read to plan a query.
+        return spark.read.schema(SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
     return Inputs(
         observations=table("observations"),
