@@ -61,16 +61,15 @@ def resolve_sources(lines: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per ``(request_id, line_no)`` of a successful request; among
     copies the lowest ``_src`` wins (a landed line before a parsed one).
 
-    Output: ``RAW_LINE_COLUMNS`` followed by the spec's ``RULE_COLUMNS``.
+    Copies are removed first, grouping by the line only; the request's spec
+    rules are joined afterwards on ``request_id``, which the lines are already
+    partitioned by. Output: ``RAW_LINE_COLUMNS`` and the spec's ``RULE_COLUMNS``.
     """
-    joined = lines.join(successful_requests(rules), "request_id")
     fields = F.struct(*[F.col(c) for c in RAW_FIELDS])
-    return (
-        joined.groupBy("request_id", "line_no", "spec_id", "requested_at", *RULE_COLUMNS)
-        .agg(F.min_by(fields, F.col("_src")).alias("_raw"))
-        .select("request_id", "line_no", "spec_id", "requested_at",
-                *[F.col(f"_raw.{c}").alias(c) for c in RAW_FIELDS], *RULE_COLUMNS)
-    )
+    once = lines.groupBy("request_id", "line_no").agg(F.min_by(fields, F.col("_src")).alias("_raw"))
+    return once.join(successful_requests(rules), "request_id").select(
+        "request_id", "line_no", "spec_id", "requested_at",
+        *[F.col(f"_raw.{c}").alias(c) for c in RAW_FIELDS], *RULE_COLUMNS)
 
 
 def measure_field(measure_column: F.Column) -> F.Column:
