@@ -173,6 +173,10 @@ def value_revisions(spark, folder):
     return quality.value_revisions(_plan(spark, folder).fetch_series)
 
 
+def rejected_line_summary(spark, folder):
+    return quality.rejected_line_summary(_plan(spark, folder).rejected)
+
+
 def country_counts_per_year(spark, folder):
     p = _plan(spark, folder)
     return quality.country_counts_per_year(p.master, p.complete)

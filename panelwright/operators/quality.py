@@ -204,3 +204,16 @@ def country_counts_per_year(master: DataFrame, complete: DataFrame) -> DataFrame
             F.count("_c").cast("bigint").alias("n_headline_complete"),
         )
     )
+
+
+def rejected_line_summary(rejected: DataFrame) -> DataFrame:
+    """Per spec and reason: quarantined lines and the requests they come from,
+    to find broken responses or sources without reading the lines.
+
+    Counted per request first, so each level combines before its shuffle.
+    """
+    per_request = rejected.groupBy("spec_id", "reason", "request_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_request.groupBy("spec_id", "reason").agg(
+        F.sum("n").cast("bigint").alias("n_lines"),
+        F.count(F.lit(1)).cast("bigint").alias("n_requests"),
+    )

@@ -202,3 +202,15 @@ def test_value_revisions(case):
         if len(values) >= 2 and len(set(values)) >= 2:
             expected.add((*key, len(values), changes, values[0], values[-1]))
     assert rows(quality.value_revisions(plan.fetch_series)) == expected
+
+
+def test_rejected_line_summary(case):
+    plan, b, _ = case
+    rejected = [(k, v) for k, v in b["typed"].items()
+                if v["country"] is None or v["year"] is None or v["value"] is None]
+    groups = defaultdict(list)
+    for (rid, _), v in rejected:
+        reason = "no_country" if v["country"] is None else "bad_year" if v["year"] is None else "bad_value"
+        groups[(v["spec_id"], reason)].append(rid)
+    assert rows(quality.rejected_line_summary(plan.rejected)) == {
+        (s, r, len(ids), len(set(ids))) for (s, r), ids in groups.items()}
