@@ -147,8 +147,7 @@ def measure_fallback(spark, folder):
 
 def cleaning_funnel(spark, folder):
     p = _plan(spark, folder)
-    return quality.cleaning_funnel(p.inputs.specs, p.inputs.fetches, p.typed_raw,
-                                   p.fetch_series, p.spec_series)
+    return quality.cleaning_funnel(p.inputs.specs, p.inputs.fetches, p.typed_raw)
 
 
 def measure_code_profile(spark, folder):

@@ -78,29 +78,39 @@ def measure_fallback(series_detail: DataFrame, specs: DataFrame) -> DataFrame:
     )
 
 
-def cleaning_funnel(specs: DataFrame, fetches: DataFrame, typed_raw: DataFrame,
-                    fetch_series: DataFrame, spec_series: DataFrame) -> DataFrame:
-    """Per spec, zeros included: rows surviving each cleaning stage."""
+def cleaning_funnel(specs: DataFrame, fetches: DataFrame, typed_raw: DataFrame) -> DataFrame:
+    """Per spec, zeros included: rows surviving each cleaning stage.
+
+    Every count comes from one chain of aggregations over the typed lines:
+    per (spec, country, year, request), then per (spec, country, year), then
+    per spec. A response row exists where a request has a kept line for the
+    key, and a series row where any request has one, so the lines are read
+    and exchanged once. The first level groups within the ``request_id``
+    partitioning of the lines.
+    """
     requests = (
         fetches.where(F.col("status_code") == 200)
         .groupBy("spec_id").agg(F.count(F.lit(1)).alias("n_requests"))
     )
     listed = F.col("allow_list").isNull() | F.coalesce(
         F.array_contains("allow_list", F.col("indicator_raw")), F.lit(False))
-    lines = (
-        typed_raw
-        .groupBy("spec_id")
-        .agg(
-            F.count(F.lit(1)).alias("n_lines"),
-            F.count(F.when(is_valid(), 1)).alias("n_valid"),
-            F.count(F.when(is_valid() & listed, 1)).alias("n_allowed"),
-        )
-    )
-    responses = fetch_series.groupBy("spec_id").agg(F.count(F.lit(1)).alias("n_response_rows"))
-    series = spec_series.groupBy("spec_id").agg(F.count(F.lit(1)).alias("n_series_rows"))
-    out = specs.select("spec_id")
-    for part in (requests, lines, responses, series):
-        out = out.join(part, "spec_id", "left")
+    per_request = typed_raw.groupBy("spec_id", "country", "year", "request_id").agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.count(F.when(is_valid(), 1)).alias("_valid"),
+        F.count(F.when(is_valid() & listed, 1)).alias("_allowed"),
+    )
+    per_key = per_request.groupBy("spec_id", "country", "year").agg(
+        F.sum("_lines").alias("_lines"), F.sum("_valid").alias("_valid"), F.sum("_allowed").alias("_allowed"),
+        F.count(F.when(F.col("_allowed") > 0, 1)).alias("_responses"),
+    )
+    lines = per_key.groupBy("spec_id").agg(
+        F.sum("_lines").alias("n_lines"),
+        F.sum("_valid").alias("n_valid"),
+        F.sum("_allowed").alias("n_allowed"),
+        F.sum("_responses").alias("n_response_rows"),
+        F.count(F.when(F.col("_responses") > 0, 1)).alias("n_series_rows"),
+    )
+    out = specs.select("spec_id").join(requests, "spec_id", "left").join(lines, "spec_id", "left")
     cols = ["n_requests", "n_lines", "n_valid", "n_allowed", "n_response_rows", "n_series_rows"]
     return out.select("spec_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
 

@@ -214,3 +214,19 @@ def test_rejected_line_summary(case):
         groups[(v["spec_id"], reason)].append(rid)
     assert rows(quality.rejected_line_summary(plan.rejected)) == {
         (s, r, len(ids), len(set(ids))) for (s, r), ids in groups.items()}
+
+
+def test_cleaning_funnel(case):
+    plan, b, t = case
+    specs = b["specs"]
+    f = t["fetches"]
+    expected = set()
+    for sid, sp in specs.items():
+        typed = [v for v in b["typed"].values() if v["spec_id"] == sid]
+        valid = [v for v in b["valid"].values() if v["spec_id"] == sid]
+        allowed = valid if sp["allow"] is None else [v for v in valid if v["indicator_raw"] in sp["allow"]]
+        responses = sum(1 for v in b["fetch_series"].values() if v["spec_id"] == sid)
+        series = sum(1 for k in b["spec_series"] if k[0] == sid)
+        expected.add((sid, int(((f.spec_id == sid) & (f.status_code == 200)).sum()),
+                      len(typed), len(valid), len(allowed), responses, series))
+    assert rows(quality.cleaning_funnel(plan.inputs.specs, plan.inputs.fetches, plan.typed_raw)) == expected
