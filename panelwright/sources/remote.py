@@ -114,12 +114,13 @@ def read_remote(spark: SparkSession, requests: Sequence[tuple[int, str]], cache_
     return reader.load()
 
 
-def remote_lines(spark: SparkSession, specs: DataFrame, cache_dir: str | None = None) -> DataFrame:
+def remote_lines(spark: SparkSession, specs: DataFrame, cache_dir: str | None = None,
+                 timeout: float = 60, retries: int = 2) -> DataFrame:
     """Every spec's observations straight from the service, one request per
     spec (its ``source_url``), as raw text lines: ``spec_id, url`` and the
     accepted records of the answer, numbered from 1."""
     requests = [(int(r["spec_id"]), r["source_url"]) for r in specs.select("spec_id", "source_url").collect()]
-    answers = read_remote(spark, requests, cache_dir).where(F.col("status_code") == 200)
+    answers = read_remote(spark, requests, cache_dir, timeout, retries).where(F.col("status_code") == 200)
     # Each answer is its own "request": its spec gives the measure column.
     keyed = answers.withColumn("request_id", F.col("spec_id"))
     rules = keyed.select("request_id", "spec_id").join(specs.select("spec_id", "measure_column"), "spec_id")
