@@ -30,44 +30,63 @@ PRESET_SPEC_IDS = (1, 2, 3, 4)
 
 
 def _plan(spark: SparkSession, folder: str) -> PanelPlan:
+    """The lazy panel plan over the tables in ``folder``."""
     return build_panel(read_inputs(spark, folder))
 
 
 # ---- lines -----------------------------------------------------------------
 
 def raw_lines(spark, folder):
+    """Every line of a successful request once, landed or parsed from a stored
+    body, with its spec and request time; raw text as stored."""
     return _plan(spark, folder).raw.select(*L.RAW_LINE_COLUMNS)
 
 
 def typed_lines(spark, folder):
+    """Every raw line typed: normalised country, measure code as listed by its
+    spec, lenient year and value."""
     return _plan(spark, folder).typed
 
 
 def valid_lines(spark, folder):
+    """Typed lines with a country, a year and a value, before any choice
+    between lines."""
     return _plan(spark, folder).valid
 
 
 def rejected_lines(spark, folder):
+    """Lines that cleaning drops, with the first failing test (no_country,
+    bad_year, bad_value) and their raw text."""
     return _plan(spark, folder).rejected
 
 
 def allowed_lines(spark, folder):
+    """Valid lines of specs with an allow-list whose code is listed, ranked by
+    list position."""
     return _plan(spark, folder).allowed
 
 
 def best_measure_per_key(spark, folder):
+    """Per response, country and year of a spec with an allow-list: the line of
+    the best-listed code (first among equals)."""
     return R.best_measure_per_key(_plan(spark, folder).resolved)
 
 
 def last_value_per_key(spark, folder):
+    """Per response, country and year of a spec without allow-list: its last
+    valid line."""
     return R.last_value_per_key(_plan(spark, folder).resolved)
 
 
 def fetch_series(spark, folder):
+    """Each successful response cleaned to one value per country and year,
+    labelled with its indicator."""
     return _plan(spark, folder).fetch_series
 
 
 def spec_series(spark, folder):
+    """Each spec's long series: per country and year the value of the newest
+    response having it."""
     return _plan(spark, folder).spec_series
 
 
@@ -80,11 +99,15 @@ def clean_series_sql(spark, folder):
 # ---- bodies ----------------------------------------------------------------
 
 def response_lines(spark, folder):
+    """Stored response bodies parsed into raw text lines, one per accepted
+    record."""
     i = read_inputs(spark, folder)
     return S.response_lines(i.responses, i.fetches, i.specs)
 
 
 def rejected_responses(spark, folder):
+    """Bodies (no request logged, unusable header) and records (wrong field
+    count) that cannot be parsed, with a reason."""
     i = read_inputs(spark, folder)
     return S.rejected_responses(i.responses, i.fetches, i.specs)
 
@@ -92,31 +115,42 @@ def rejected_responses(spark, folder):
 # ---- panels ----------------------------------------------------------------
 
 def master_panel(spark, folder):
+    """All spec series stacked into one long panel, one value per country,
+    indicator and year; a later spec wins."""
     return _plan(spark, folder).master
 
 
 def wide_panel(spark, folder):
+    """The master pivoted to one row per country-year with the four headline
+    indicator columns."""
     return _plan(spark, folder).wide
 
 
 def wide_panel_all(spark, folder):
+    """The master pivoted with one column per indicator named in the specs, in
+    spec order."""
     p = _plan(spark, folder)
     return P.wide_panel_all(p.master, p.inputs.specs)
 
 
 def wide_panel_dynamic(spark, folder):
+    """The master pivoted with one column per indicator present in the data,
+    sorted by name."""
     return P.wide_panel_dynamic(_plan(spark, folder).master)
 
 
 def complete_cases(spark, folder):
+    """Country-years of the wide panel with all four headline indicators known."""
     return _plan(spark, folder).complete
 
 
 def panel_slice(spark, folder, indicator: str = "UNEMPLOYMENT_RATE", country: str | None = "NRD"):
+    """One indicator, and optionally one country, cut out of the master panel."""
     return P.panel_slice(_plan(spark, folder).master, indicator, country)
 
 
 def preset_complete_panel(spark, folder):
+    """Complete cases built from the four preset specs only."""
     i = read_inputs(spark, folder)
     preset = i.with_specs(i.specs.where(F.col("spec_id").isin(*PRESET_SPEC_IDS)))
     return build_panel(preset).complete
@@ -125,58 +159,83 @@ def preset_complete_panel(spark, folder):
 # ---- reports ---------------------------------------------------------------
 
 def quality_summary(spark, folder):
+    """Per indicator: cleaned rows, columns of the long form, and keys repeated
+    across responses."""
     return quality.quality_summary(_plan(spark, folder).fetch_series)
 
 
 def coverage(spark, folder):
+    """Per indicator and country: first year, last year and number of years
+    with a value."""
     return quality.coverage(_plan(spark, folder).master)
 
 
 def coverage_gaps(spark, folder):
+    """Years missing inside each indicator-country series between its first and
+    last year."""
     return quality.coverage_gaps(_plan(spark, folder).master)
 
 
 def duplicate_keys(spark, folder):
+    """Keys delivered by more than one response, with how many responses, specs
+    and values."""
     return quality.duplicate_keys(_plan(spark, folder).fetch_series)
 
 
 def measure_fallback(spark, folder):
+    """For specs with an allow-list: how many series values each listed code
+    supplied."""
     p = _plan(spark, folder)
     return quality.measure_fallback(p.series_detail, p.inputs.specs)
 
 
 def cleaning_funnel(spark, folder):
+    """Per spec: requests, lines, valid, allowed, response rows and series
+    rows."""
     p = _plan(spark, folder)
     return quality.cleaning_funnel(p.inputs.specs, p.inputs.fetches, p.typed_raw)
 
 
 def measure_code_profile(spark, folder):
+    """Per spec and measure code: lines, valid lines and whether the spec lists
+    the code."""
     p = _plan(spark, folder)
     return quality.measure_code_profile(p.typed_raw, p.inputs.specs)
 
 
 def area_code_variants(spark, folder):
+    """Per country: lines, distinct raw spellings and exact spellings of its
+    code."""
     return quality.area_code_variants(_plan(spark, folder).typed_raw)
 
 
 def period_format_profile(spark, folder):
+    """Per spec: lines by time-period format (year, integral number, quarter,
+    month, other, null)."""
     return quality.period_format_profile(_plan(spark, folder).typed_raw)
 
 
 def spec_overlap(spark, folder):
+    """For indicators fed by several specs: keys each spec supplies and keys it
+    wins in the master."""
     p = _plan(spark, folder)
     return quality.spec_overlap(p.inputs.specs, p.spec_series, p.master_detail)
 
 
 def value_revisions(spark, folder):
+    """Series keys whose value changed between successive responses of a spec,
+    with first and latest value."""
     return quality.value_revisions(_plan(spark, folder).fetch_series)
 
 
 def rejected_line_summary(spark, folder):
+    """Per spec and reason: quarantined lines and the requests they come from."""
     return quality.rejected_line_summary(_plan(spark, folder).rejected)
 
 
 def country_counts_per_year(spark, folder):
+    """Per indicator and year: countries with a value, and how many of them are
+    complete cases."""
     p = _plan(spark, folder)
     return quality.country_counts_per_year(p.master, p.complete)
 
@@ -184,20 +243,26 @@ def country_counts_per_year(spark, folder):
 # ---- request log -----------------------------------------------------------
 
 def failed_fetches(spark, folder):
+    """Failed requests and whether the same run later fetched the spec."""
     return fetchlog.failed_fetches(read_inputs(spark, folder).fetches)
 
 
 def run_completeness(spark, folder):
+    """Per run: requests, specs fetched, specs missing, span and longest pause."""
     i = read_inputs(spark, folder)
     return fetchlog.run_completeness(i.fetches, i.specs)
 
 
 def late_landings(spark, folder):
+    """Per request: lines landed, first and last landing, and the delay after
+    the request."""
     i = read_inputs(spark, folder)
     return fetchlog.late_landings(i.observations, i.fetches)
 
 
 def spec_check(spark, folder):
+    """Per spec: unusable measure column, empty allow-list, shared indicator,
+    successful requests."""
     i = read_inputs(spark, folder)
     return fetchlog.spec_check(i.specs, i.fetches)
 
@@ -205,36 +270,51 @@ def spec_check(spark, folder):
 # ---- charts ----------------------------------------------------------------
 
 def panel_domains(spark, folder):
+    """Per indicator: its position among all indicators and its sorted
+    countries (chart axes)."""
     return charts.panel_domains(_plan(spark, folder).master)
 
 
 def country_ordinal(spark, folder):
+    """Per indicator and country: the country's 0-based position among the
+    indicator's countries."""
     return charts.country_ordinal(_plan(spark, folder).master)
 
 
 def series_table(spark, folder):
+    """Per indicator and country: ordinal and year-ordered vectors of years and
+    values (chart series)."""
     return charts.series_table(_plan(spark, folder).master)
 
 
 # ---- estimates -------------------------------------------------------------
 
 def approx_duplicate_keys(spark, folder):
+    """Per indicator: exact cleaned rows and an estimate of distinct country-
+    year keys."""
     return approx.approx_duplicate_keys(_plan(spark, folder).fetch_series)
 
 
 def approx_country_counts(spark, folder):
+    """Per indicator and year: an estimate of the countries with a value."""
     return approx.approx_country_counts(_plan(spark, folder).master)
 
 
 def approx_value_quantiles(spark, folder):
+    """Per indicator: count, approximate median and 90th percentile of finite
+    values."""
     return approx.approx_value_quantiles(_plan(spark, folder).master)
 
 
 def panel_within_estimator(spark, folder):
+    """Slope of unemployment on real GDP growth with country fixed effects, and
+    the within R²."""
     return econometrics.within_estimator(_plan(spark, folder).complete)
 
 
 def panel_two_way_fixed_effects(spark, folder):
+    """Slope of unemployment on real GDP growth with country and year fixed
+    effects."""
     return econometrics.two_way_fixed_effects(_plan(spark, folder).complete)
 
 
