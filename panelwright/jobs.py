@@ -228,6 +228,12 @@ def value_revisions(spark, folder):
     return quality.value_revisions(_plan(spark, folder).fetch_series)
 
 
+def value_vintages(spark, folder):
+    """Per series key, each value it took in response order, with the request
+    that first delivered it."""
+    return quality.value_vintages(_plan(spark, folder).fetch_series)
+
+
 def rejected_line_summary(spark, folder):
     """Per spec and reason: quarantined lines and the requests they come from."""
     return quality.rejected_line_summary(_plan(spark, folder).rejected)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwright.operators.lines import is_valid
-from panelwright.operators.ranking import change_counts
+from panelwright.operators.ranking import change_counts, change_rows
 
 
 def quality_summary(fetch_series: DataFrame) -> DataFrame:
@@ -227,3 +227,16 @@ def rejected_line_summary(rejected: DataFrame) -> DataFrame:
         F.sum("n").cast("bigint").alias("n_lines"),
         F.count(F.lit(1)).cast("bigint").alias("n_requests"),
     )
+
+
+def value_vintages(fetch_series: DataFrame) -> DataFrame:
+    """Every value each series key took, in response order: one row per
+    request that delivered a key's first value or a value different from the
+    previous response of its spec, with the request and its time.
+
+    A revision audit beyond first and latest value; repeated deliveries of an
+    unchanged value give no rows. Computed over a range-partitioned sort, so
+    a key present in every request is spread over several tasks.
+    """
+    return change_rows(fetch_series, ["spec_id", "country", "year"],
+                       ["requested_at", "request_id"], "value")

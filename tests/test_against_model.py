@@ -230,3 +230,18 @@ def test_cleaning_funnel(case):
         expected.add((sid, int(((f.spec_id == sid) & (f.status_code == 200)).sum()),
                       len(typed), len(valid), len(allowed), responses, series))
     assert rows(quality.cleaning_funnel(plan.inputs.specs, plan.inputs.fetches, plan.typed_raw)) == expected
+
+
+def test_value_vintages(case):
+    plan, b, _ = case
+    history = defaultdict(list)
+    for (rid, c, y), v in b["fetch_series"].items():
+        history[(v["spec_id"], c, y)].append((v["requested_at"], rid, v["value"]))
+    expected = set()
+    for key, hist in history.items():
+        previous = None
+        for i, (at, rid, value) in enumerate(sorted(hist)):
+            if i == 0 or value != previous:
+                expected.add((*key, at.to_pydatetime(), rid, value))
+            previous = value
+    assert rows(quality.value_vintages(plan.fetch_series)) == expected

@@ -59,3 +59,18 @@ def test_large_groups_are_range_partitioned(spark):
     counts = {r["g"]: r for r in change_counts(df, ["g"], ["o"], "v").collect()}
     assert (counts["hot"]["n_rows"], counts["hot"]["n_changes"]) == (45_000, 44)
     assert (counts["hot"]["first_value"], counts["hot"]["last_value"]) == (0.0, 44.0)
+
+
+def test_change_rows_across_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from panelwright.operators.ranking import change_rows
+
+    # A made-up hot group whose value changes every 1,000 rows, plus small groups.
+    df = spark.range(0, 30_000).select(
+        F.when(F.col("id") < 27_000, F.lit("hot")).otherwise(F.lit("cold")).alias("g"),
+        F.col("id").alias("o"),
+        (F.col("id") / 1000).cast("int").cast("double").alias("v"),
+    ).repartition(8)
+    got = sorted((r["g"], r["o"]) for r in change_rows(df, ["g"], ["o"], "v").collect())
+    assert got == sorted([("hot", o) for o in range(0, 27_000, 1000)] + [("cold", o) for o in range(27_000, 30_000, 1000)])
