@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -42,8 +41,3 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return path
-
-
-def is_local_dir(path: str) -> bool:
-    p = local_path(path)
-    return p is not None and os.path.isdir(p)
