@@ -28,7 +28,7 @@ LINE_COLUMNS = ("request_id", "line_no") + RAW_FIELDS
 REQUIRED_FIELDS = ("REF_AREA", "TIME_PERIOD", "OBS_VALUE")
 
 
-def parse_bodies(responses: DataFrame, rules: DataFrame) -> DataFrame:
+def parse_bodies(responses: DataFrame, rules: DataFrame, repartition: bool = True) -> DataFrame:
     """One row per accepted record and per rejected body or record.
 
     ``rules`` is the request log with each request's ``measure_column``
@@ -39,12 +39,15 @@ def parse_bodies(responses: DataFrame, rules: DataFrame) -> DataFrame:
 
     Bodies are hash-partitioned by ``request_id`` before parsing, so the parse
     is spread over all tasks however the table is stored, and the lines come
-    out partitioned the way every later step groups them.
+    out partitioned the way every later step groups them. Callers whose bodies
+    are already partitioned so pass ``repartition=False``.
     """
     requests = rules.select("request_id", "spec_id", "measure_column")
+    selected = responses.select("request_id", "body")
+    if repartition:
+        selected = selected.repartition("request_id")
     bodies = (
-        responses.select("request_id", "body")
-        .repartition("request_id")
+        selected
         .join(requests, "request_id", "left")
         .select(
             "request_id",
