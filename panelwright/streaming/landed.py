@@ -155,7 +155,14 @@ class StreamingPanel:
 
     def _merge_lines(self, batch: DataFrame, batch_id: int) -> None:
         raw = L.resolve_sources(batch.select(*LINE_COLUMNS, F.lit(0).alias("_src")), self.rules)
-        typed = L.typed_with_raw(raw)
+        # Typed once per batch, however many tables it feeds.
+        typed = L.typed_with_raw(raw).persist()
+        try:
+            self._merge_typed(typed, batch_id)
+        finally:
+            typed.unpersist()
+
+    def _merge_typed(self, typed: DataFrame, batch_id: int) -> None:
         if "rejected" in self.outputs:
             self.quarantine.merge(L.rejected_lines(typed), batch_id)
         ranked = ranked_lines(typed.where(L.is_valid()))
