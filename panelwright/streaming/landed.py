@@ -75,6 +75,16 @@ LANDING_SCHEMA = T.StructType([
 ])
 
 
+# What the landing counts hold once every line has landed, as portable SQL over
+# the observations table; the tests compare the streamed table with it.
+LANDING_COUNTS_SQL = """
+SELECT DATAFLOW, date_trunc('hour', landed_at) AS landed_hour,
+       count(*) AS n_rows, count(DISTINCT request_id) AS n_requests
+FROM observations
+GROUP BY DATAFLOW, date_trunc('hour', landed_at)
+"""
+
+
 def landed_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
     """Observation lines landing as Parquet files in ``folder``, oldest file first."""
     return (spark.readStream.schema(OBSERVATION_SCHEMA)

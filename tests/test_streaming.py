@@ -10,7 +10,7 @@ from panelwright.plans.build import build_panel
 from panelwright.sources import responses as S
 from panelwright.sources.tables import read_inputs
 from panelwright.streaming.landed import (
-    StreamingLines, StreamingPanel, landed_stream, response_stream, run_available,
+    LANDING_COUNTS_SQL, StreamingLines, StreamingPanel, landed_stream, response_stream, run_available,
 )
 
 
@@ -65,6 +65,15 @@ def test_stream_quality_quarantine_landing(streamed):
     assert as_set(panel.landing_counts()) == as_set(expected)
 
 
+def test_landing_counts_match_sql_statement(streamed, small):
+    duckdb = pytest.importorskip("duckdb")
+    panel, _, _ = streamed
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW observations AS SELECT * FROM read_parquet('{small}/observations.parquet')")
+    expected = {tuple(r) for r in con.execute(LANDING_COUNTS_SQL).fetchall()}
+    assert as_set(panel.landing_counts()) == expected
+
+
 def test_replayed_batch_is_skipped(streamed):
     panel, _, i = streamed
     before = as_set(panel.landing_counts())
