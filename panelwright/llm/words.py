@@ -38,6 +38,9 @@ def _byte_values(fold_case: bool) -> np.ndarray:
 _FOLDED, _EXACT = _byte_values(True), _byte_values(False)
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Separators of bare words: ASCII characters other than letters and digits.
+BARE = np.ones(256, dtype=bool)
+BARE[48:58] = BARE[65:91] = BARE[97:123] = BARE[128:] = False
 _powers: list[np.ndarray] = []
 
 
@@ -81,9 +84,9 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_cas
     return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of all words, and for each text the number of words before it (one more entry at the end)."""
-    inside = ~_SPACE[data]
+    inside = ~separators[data]
     begins, stops = inside.copy(), np.ones(len(data) + 1, dtype=bool)
     begins[1:] &= ~inside[:-1]
     edges = offsets[1:-1]
