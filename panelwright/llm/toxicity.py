@@ -24,8 +24,10 @@ from panelwright.llm.words import BARE, signed, span_hashes, text_blocks, word_s
 
 #: Labelled rows that the classifier is fitted on, at most: those with the smallest hash of their id.
 SAMPLE = 20_000
-#: Words that the classifier weighs, besides the identity terms.
-FEATURES = 400
+#: Words and stems that the classifier weighs, besides the identity terms.
+FEATURES = 600
+#: Bytes at the beginning of a longer word that stand for its inflected forms.
+STEM = 4
 #: Texts that must have a word before it can be one of them.
 LEAST_TEXTS = 5
 #: Weight of a score change by a swap, against an error on a labelled text.
@@ -61,18 +63,20 @@ class Classifier:
         return 1 / (1 + np.exp(-(out + self.bias)))
 
 
-def _distinct_words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, int]]:
-    """Block by block: first row, and each row's distinct words as (row in the block, hash)."""
+def _words_and_stems(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, int]]:
+    """Block by block: first row, then row in the block and hash of each word and of each longer word's stem, and the number of rows."""
     for first, data, offsets in text_blocks(texts):
         starts, ends, own = word_spans(data, offsets, BARE)
         hashes = span_hashes(data, starts, ends)
         rows = np.repeat(np.arange(len(own) - 1), np.diff(own))
-        yield first, rows, hashes, len(own) - 1
+        long = ends - starts > STEM
+        stems = ~span_hashes(data, starts[long], starts[long] + STEM)
+        yield first, np.concatenate([rows, rows[long]]), np.concatenate([hashes, stems]), len(own) - 1
 
 
 def _present(texts: pa.Array, words: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, int]]:
     """Which of the sorted ``words`` each text has: first row, rows in the block, positions among the words."""
-    for first, rows, hashes, n in _distinct_words(texts):
+    for first, rows, hashes, n in _words_and_stems(texts):
         if not len(words):
             yield first, np.zeros(0, np.int64), np.zeros(0, np.int64), n
             continue
@@ -92,7 +96,7 @@ def _word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per block of texts the number of toxic and other texts that have each word."""
     for batch in batches:
         toxic = batch["toxic"].to_numpy()
-        for first, rows, hashes, n in _distinct_words(batch["text"]):
+        for first, rows, hashes, n in _words_and_stems(batch["text"]):
             order = np.lexsort((rows, hashes))
             rows, hashes = rows[order], hashes[order]
             new = np.ones(len(rows), dtype=bool)
@@ -130,16 +134,22 @@ def _swaps(x: np.ndarray, groups: list[np.ndarray]) -> np.ndarray:
 
 def fit(x: np.ndarray, y: np.ndarray, groups: list[np.ndarray], swap_penalty: float = SWAP_PENALTY) -> tuple[np.ndarray, float]:
     """Logistic regression by Newton's method; the penalty of swaps is quadratic in the change of the log-odds."""
-    x1 = np.column_stack([x, np.ones(len(x))]).astype(np.float64)
-    swaps = np.column_stack([_swaps(x, groups), np.zeros(len(_swaps(x, groups)))])
-    penalty = np.eye(x1.shape[1]) * 0.5 + swap_penalty * swaps.T @ swaps
+    swaps = _swaps(x, groups)
+    swaps = np.column_stack([swaps, np.zeros(len(swaps))])
+    penalty = np.eye(x.shape[1] + 1) * 0.1 + swap_penalty * swaps.T @ swaps
     penalty[-1, -1] = 1e-6
-    weights = np.zeros(x1.shape[1])
-    for _ in range(30):
-        p = 1 / (1 + np.exp(-np.clip(x1 @ weights, -30, 30)))
-        step = np.linalg.solve((x1 * np.maximum(p * (1 - p), 1e-6)[:, None]).T @ x1 + penalty, x1.T @ (p - y) + penalty @ weights)
+    weights = np.zeros(x.shape[1] + 1)
+    for _ in range(20):
+        slope, curve = penalty @ weights, penalty.copy()
+        for at in range(0, len(x), 4000):
+            part = np.column_stack([x[at:at + 4000], np.ones(len(x[at:at + 4000]), np.float32)])
+            p = 1 / (1 + np.exp(-np.clip(part @ weights, -30, 30)))
+            slope += part.T @ (p - y[at:at + 4000])
+            spread = np.sqrt(np.maximum(p * (1 - p), 1e-6)).astype(np.float32)
+            curve += (spread[:, None] * part).T @ (spread[:, None] * part)
+        step = np.linalg.solve(curve, slope)
         weights -= step * min(1.0, 5 / max(1e-12, np.abs(step).max()))
-        if np.abs(step).max() < 1e-6:
+        if np.abs(step).max() < 1e-4:
             break
     return weights[:-1], float(weights[-1])
 
@@ -165,8 +175,8 @@ def train(docs: DataFrame, labels: DataFrame) -> Classifier:
         F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).where(f"toxic + other >= {LEAST_TEXTS}")
     n_toxic = max(1, int(sample["toxic"].sum()))
     n_other = max(1, len(sample) - n_toxic)
-    rates = (F.col("toxic") + 0.5) / (n_toxic + 1), (F.col("other") + 0.5) / (n_other + 1)
-    strength = F.abs(F.log(rates[0] / rates[1])) / F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("other") + 0.5))
+    share = (F.col("toxic") + F.col("other")) / len(sample)
+    strength = F.abs(F.col("toxic") / n_toxic - F.col("other") / n_other) / F.sqrt(share * (1 - share) + 1e-9)
     telling = [r[0] for r in counts.orderBy(strength.desc(), "word").limit(FEATURES).select("word").collect()]
     words = np.unique(np.concatenate([np.array(telling, dtype=np.int64).view(np.uint64), *terms]))
     rows = texts.mapInArrow(_feature_rows(words), "toxic int, features array<int>").toArrow()
