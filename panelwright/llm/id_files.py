@@ -34,7 +34,6 @@ EVERY = 512
 
 #: Ids that are encoded or decoded at a time.
 _AT_ONCE = 4_000_000
-_ENCODED = "doc_id long, n_tokens long, code binary, checkpoints binary"
 
 
 def code_lengths(counts: np.ndarray, most_bits: int = MOST_BITS) -> np.ndarray:
@@ -158,6 +157,7 @@ def write_id_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0
     words = canonical_code(lengths)[0]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
             sizes, codes, marks = [], [], []
             for planes in batch["planes"].to_pylist():
@@ -166,22 +166,18 @@ def write_id_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0
                 sizes.append(len(own))
                 codes.append(code)
                 marks.append(at.astype("<u8").tobytes())
+            ends = before + np.cumsum(sizes, dtype=np.int64)
+            starts = ends - np.array(sizes, dtype=np.int64)
+            before = int(ends[-1]) if sizes else before
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(codes, pa.binary()), pa.array(marks, pa.binary())],
-                ["doc_id", "n_tokens", "code", "checkpoints"])
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, before = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            ends = before + np.cumsum(batch["n_tokens"].to_numpy())
-            starts = ends - batch["n_tokens"].to_numpy()
-            before = int(ends[-1]) if len(ends) else before
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(ends), part, dtype=np.int32)), pa.array(starts), *batch.columns],
-                ["part", "start", *batch.schema.names])
-
-    ids.mapInArrow(encode, _ENCODED).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "n_tokens", "code").mapInArrow(
-        place, f"part int, start long, {_ENCODED}").write.option("compression", "none").parquet(f"{folder}/documents")
+                [pa.array(np.full(len(sizes), part, dtype=np.int32)), batch["doc_id"], pa.array(starts), pa.array(sizes, pa.int64()),
+                 pa.array(codes, pa.binary()), pa.array(marks, pa.binary())],
+                ["part", "doc_id", "start", "n_tokens", "code", "checkpoints"])
+
+    # Ranges are drawn before encoding, since Spark reads the ids' table twice to find them.
+    ids.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(
+        encode, "part int, doc_id long, start long, n_tokens long, code binary, checkpoints binary").write.option(
+        "compression", "none").parquet(f"{folder}/documents")
 
 
 def read_id_files(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:
