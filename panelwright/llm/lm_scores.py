@@ -29,6 +29,8 @@ BACKOFF = 0.4
 #: Distinct n-grams of all blocks that one hash range holds, on average.
 RANGE_ENTRIES = 1_000_000
 
+#: Bits of a word's hash.
+WORD_BITS = 48
 #: Bits of an n-gram's hash beyond those that the number of n-grams needs.
 SPARE_BITS = 20
 
@@ -50,22 +52,31 @@ def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, data, offsets in text_blocks(batch["text"]):
             starts, ends, own = word_spans(data, offsets)
-            vocabulary, words = np.unique(span_hashes(data, starts, ends), return_inverse=True)
+            vocabulary, words = np.unique(span_hashes(data, starts, ends) >> np.uint64(64 - WORD_BITS), return_inverse=True)
             rows = batch["doc_id"].slice(first, len(own) - 1).to_pylist()
             block += 1
             yield pa.RecordBatch.from_arrays(
                 [pa.array([block]), pa.array([rows], pa.list_(pa.int64())), pa.array([_planes(words.astype(np.uint32))], pa.binary()),
-                 pa.array([_planes(vocabulary)], pa.binary()), pa.array([own.astype(np.int64).tobytes()], pa.binary()), pa.array([len(words)])],
+                 pa.array([_sorted_planes(vocabulary)], pa.binary()), pa.array([own.astype(np.int64).tobytes()], pa.binary()), pa.array([len(words)])],
                 ["block", "doc_ids", "words", "vocabulary", "offsets", "n_words"])
 
 
+def _sorted_planes(x: np.ndarray) -> bytes:
+    """Sorted integers as the steps between them."""
+    return _planes(np.diff(x, prepend=np.uint64(0)))
+
+
+def _unsorted(data: bytes) -> np.ndarray:
+    return np.cumsum(_unplanes(data, "<u8"), dtype=np.uint64)
+
+
 class Block:
     """The n-grams of a block: per order the hash at each position, and whether the text has begun early enough."""
 
     def __init__(self, words: bytes, vocabulary: bytes, offsets: bytes, order: int, bits: int) -> None:
         self.offsets = np.frombuffer(offsets, np.int64)
         ids = _unplanes(words, "<u4") if words else np.zeros(0, np.uint32)
-        known = _unplanes(vocabulary, "<u8") if vocabulary else np.zeros(0, np.uint64)
+        known = mix(_unsorted(vocabulary)) if vocabulary else np.zeros(0, np.uint64)
         word = known[ids] if len(ids) else np.zeros(0, np.uint64)
         self.rows = np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
         self.place = np.arange(len(word)) - self.offsets[:-1][self.rows]
@@ -75,7 +86,7 @@ class Block:
             longer[n:] = mix(self.grams[-1][n - 1:-1] * np.uint64(0x9E3779B97F4A7C15) + word[n:])
             self.grams.append(longer)
         kept = np.uint64(64 - bits)
-        self.grams = [g >> kept << kept for g in self.grams]
+        self.grams = [g >> kept for g in self.grams]
 
     def distinct(self) -> tuple[np.ndarray, np.ndarray]:
         """All distinct n-gram hashes, sorted, with their counts in the block."""
@@ -90,22 +101,23 @@ def _asked(order: int, bits: int, ranges: int):
             for block, words, vocabulary, offsets in zip(
                     *(batch[c].to_pylist() for c in ("block", "words", "vocabulary", "offsets")), strict=True):
                 grams, counts = Block(words, vocabulary, offsets, order, bits).distinct()
-                part = ((grams >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+                part = (grams >> np.uint64(bits - 30)) * np.uint64(ranges) >> np.uint64(30)
+                part = part.astype(np.int64)
                 begins = np.flatnonzero(np.diff(part, prepend=-1))
                 own = [slice(a, b) for a, b in zip(begins, [*begins[1:], len(part)], strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(part[begins]), pa.array([block] * len(own), pa.int64()), pa.array([_planes(grams[x]) for x in own], pa.binary()),
+                    [pa.array(part[begins]), pa.array([block] * len(own), pa.int64()), pa.array([_sorted_planes(grams[x]) for x in own], pa.binary()),
                      pa.array([_planes(counts[x].astype(np.uint32)) for x in own], pa.binary())], ["part", "block", "grams", "counts"])
 
     return run
 
 
 def _answer(table: pa.Table) -> pa.Table:
-    """Adds up one hash range's counts over all blocks and gives each block the totals of its n-grams."""
-    asked = [_unplanes(x, "<u8") for x in table["grams"].to_pylist()]
+    """Adds up one hash range's counts and tells each block how often all others have its n-grams."""
+    asked = [_unsorted(x) for x in table["grams"].to_pylist()]
     counts = np.concatenate([_unplanes(x, "<u4") for x in table["counts"].to_pylist()])
     grams, at = np.unique(np.concatenate(asked), return_inverse=True)
-    totals = np.bincount(at, weights=counts, minlength=len(grams)).astype(np.uint64)[at]
+    totals = np.bincount(at, weights=counts, minlength=len(grams)).astype(np.uint64)[at] - counts
     cuts = np.cumsum([len(x) for x in asked])[:-1]
     return pa.table({"block": table["block"], "part": table["part"],
                      "totals": pa.array([_planes(x) for x in np.split(totals, cuts)], pa.binary())})
@@ -125,14 +137,15 @@ def _scored(order: int, bits: int, n_words: int):
         for doc_ids, words, vocabulary, offsets in zip(
                 *(table[c].to_pylist() for c in ("doc_ids", "words", "vocabulary", "offsets")), strict=True):
             block = Block(words, vocabulary, offsets, order, bits)
-            grams, _ = block.distinct()
+            grams, inside = block.distinct()
+            known = totals + inside.astype(np.uint64) if len(totals) else totals
             lengths = np.diff(block.offsets)
             rest = np.maximum(n_words - lengths, 1)[block.rows]
             score, context = np.log(1 / (rest + 1.0)), rest.astype(float)
             for n, own in enumerate(block.grams):
                 there = block.place >= n
                 count = np.zeros(len(own))
-                count[there] = totals[np.searchsorted(grams, own[there])].astype(float) - _own_counts(block.rows[there], own[there])
+                count[there] = known[np.searchsorted(grams, own[there])].astype(float) - _own_counts(block.rows[there], own[there])
                 seen = count > 0
                 score = np.where(seen, np.log(np.maximum(count, 1) / np.maximum(context, np.maximum(count, 1))),
                                  score + np.log(BACKOFF) * (there & (n > 0)))

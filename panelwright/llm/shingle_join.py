@@ -17,7 +17,9 @@ the order. Sets that share an index entry are compared exactly.
 Equal sets are one node from the start. Within a large group of similar sets,
 each is first compared with one partner only; further pairs are compared where
 that left sets with a common entry in different components. So no group is
-expanded into all its pairs, and no link between components is lost.
+expanded into all its pairs, and no link between components is lost. Parity sketches rule
+out most of those further pairs without reading the texts: they bound the
+difference of two sets from below.
 """
 
 from __future__ import annotations
@@ -44,6 +46,10 @@ OFTEN = 4
 #: Bits of the filter of shared index entries: a fixed size, so it can be sent to all tasks.
 FILTER_BITS = 27
 FILTER_HASHES = 4
+#: Words of 64 bits in a set's parity sketch. Two sketches differ in no more bits than their sets in shingles.
+PARITY = 8
+
+_PASSED = "entry long, node long, n long, text string" + "".join(f", parity{i} long" for i in range(PARITY))
 
 
 @dataclass(frozen=True)
@@ -116,14 +122,21 @@ def _set_rows(size: int):
     return run
 
 
+def _parities(hashes: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
+    """Per set, for each of the sketch's bits, whether an odd number of its shingles fall on it."""
+    bits = 64 * PARITY
+    odd = np.bincount(rows * bits + (hashes % np.uint64(bits)).astype(np.int64), minlength=count * bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(count, PARITY)
+
+
 class Index:
     """Index entries of text blocks."""
 
     def __init__(self, bands: dict[int, Band], frequent: np.ndarray, times: np.ndarray, percent: int, size: int) -> None:
         self.bands, self.frequent, self.times, self.percent, self.size = bands, frequent, times, percent, size
 
-    def entries(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Entries and their rows; per row the set's size and node."""
+    def entries(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Entries and their rows; per row the set's size, node and parity sketch."""
         hashes, rows = block_shingle_sets(data, offsets, self.size)
         n = np.bincount(rows, minlength=len(offsets) - 1)
         sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes))])
@@ -139,7 +152,7 @@ class Index:
             if inside.any():
                 own = inside[rows]
                 found.append(self._of_band(band, hashes[own], rows[own], rarity[own], n))
-        return np.concatenate([x for x, _ in found]), np.concatenate([x for _, x in found]), n, nodes
+        return np.concatenate([x for x, _ in found]), np.concatenate([x for _, x in found]), n, nodes, _parities(hashes, rows, len(n))
 
     def _of_band(self, band: Band, hashes, rows, rarity, n) -> tuple[np.ndarray, np.ndarray]:
         salt = mix(np.array([band.number + 1], dtype=np.uint64))
@@ -217,7 +230,7 @@ def _entries(index, only=None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in text_blocks(batch["text"]):
-                entries, rows, n, nodes = index.value.entries(data, offsets)
+                entries, rows, n, nodes, parities = index.value.entries(data, offsets)
                 if only is None:
                     yield pa.RecordBatch.from_arrays([signed(entries), signed(nodes[rows])], ["entry", "node"])
                     continue
@@ -229,12 +242,14 @@ def _entries(index, only=None):
                     continue
                 texts = np.unique(rows)
                 texts = texts[np.unique(nodes[texts], return_index=True)[1]]
+                names = ["entry", "node", "n", "text", *(f"parity{i}" for i in range(PARITY))]
                 yield pa.RecordBatch.from_arrays(
-                    [signed(entries), signed(nodes[rows]), pa.array(n[rows]), pa.nulls(len(rows), pa.string())],
-                    ["entry", "node", "n", "text"])
+                    [signed(entries), signed(nodes[rows]), pa.array(n[rows]), pa.nulls(len(rows), pa.string()),
+                     *(pa.nulls(len(rows), pa.int64()) for _ in range(PARITY))], names)
                 yield pa.RecordBatch.from_arrays(
                     [pa.nulls(len(texts), pa.int64()), signed(nodes[texts]), pa.array(n[texts]),
-                     batch["text"].take(pa.array(texts + first)).cast(pa.string())], ["entry", "node", "n", "text"])
+                     batch["text"].take(pa.array(texts + first)).cast(pa.string()),
+                     *(pa.array(np.ascontiguousarray(parities[texts, i])) for i in range(PARITY))], names)
 
     return run
 
@@ -287,25 +302,33 @@ def similar_documents(docs: DataFrame, percent: int = 75, size: int = 5) -> Data
     index = spark.sparkContext.broadcast(Index(chosen, hashes[order], times[order], percent, size))
 
     shared = staged(texts.select("text").mapInArrow(_entries(index), "entry long, node long").groupBy("entry").agg(
-        F.min("node").alias("centre"), F.max("node").alias("last")).where("centre != last").select("entry", "centre"), "shared")
+        F.min("node").alias("first"), F.max("node").alias("last")).where("first != last").select("entry"), "shared")
     only = spark.sparkContext.broadcast(_shared_filter(shared))
-    passed = staged(texts.select("text").mapInArrow(_entries(index, only), "entry long, node long, n long, text string"), "entries")
-    members = staged(passed.where("entry is not null").select("entry", "node", "n").distinct().join(shared, "entry"), "members")
-    compared = passed.where("text is not null").select("node", "text").dropDuplicates(["node"])
-
-    def comparable(a: str, b: str):
-        return F.least(a, b) * 100 >= F.greatest(a, b) * percent
-
-    first = members.where("node != centre").groupBy("node", "centre").count().groupBy("node").agg(
-        F.max_by("centre", F.struct("count", "centre")).alias("a")).select("a", F.col("node").alias("b"))
+    passed = staged(texts.select("text").mapInArrow(_entries(index, only), _PASSED), "entries")
+    members = passed.where("entry is not null").select("entry", "node", "n").distinct().join(shared, "entry")
+    crowded = members.groupBy("entry").agg(F.count("*").alias("size"))
+    members = staged(members.join(crowded, "entry"), "members")
+    texts_once = passed.where("text is not null").dropDuplicates(["node"])
+    compared = texts_once.select("node", "text")
+    parities = [f"parity{i}" for i in range(PARITY)]
+
+    # The text that shares most with others is the likeliest original of a group of edited copies.
+    central = members.groupBy("node").agg(F.sum("size").alias("weight"))
+    weighed = members.select("entry", "node").join(central, "node")
+    centres = weighed.groupBy("entry").agg(F.max(F.struct("weight", "node")).alias("centre"))
+    first = weighed.join(centres, "entry").where("node != centre.node").groupBy("node", "centre").count().groupBy("node").agg(
+        F.max(F.struct("count", "centre")).alias("best")).select(F.col("best.centre.node").alias("a"), F.col("node").alias("b"))
     links = _verified(first, compared, percent, size)
     joined = components(links)
 
-    labelled = staged(members.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")).drop("centre"), "labelled")
+    labelled = staged(members.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")).drop("size"), "labelled")
     split = labelled.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("entry")
-    left = labelled.join(split, "entry")
-    others = left.select("entry", F.col("node").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
-    pairs = left.join(others, "entry").where((F.col("component") < F.col("other")) & comparable("n", "m")).select(
+    left = labelled.join(split, "entry").join(texts_once.select("node", *parities), "node")
+    others = left.select("entry", F.col("node").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"),
+                         *(F.col(p).alias(f"other_{p}") for p in parities))
+    apart = sum((F.bit_count(F.col(p).bitwiseXOR(F.col(f"other_{p}"))) for p in parities), F.lit(0))
+    possible = apart * (100 + percent) <= (F.col("n") + F.col("m")) * (100 - percent)
+    pairs = left.join(others, (left["entry"] == others["entry"]) & (F.col("component") < F.col("other")) & possible).select(
         F.col("node").alias("a"), "b").distinct()
     links = links.union(_verified(pairs, compared, percent, size))
 
