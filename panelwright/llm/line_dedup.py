@@ -65,8 +65,14 @@ def _fingerprints(lines: Lines, row: int, min_words: int) -> np.ndarray:
     window = np.searchsorted(words, words[:-1] + min_words)
     window = window[window < len(words)]
     beyond = np.maximum(np.searchsorted(ends, window, side="right"), np.arange(len(window)) + 1)
-    chosen = np.unique([at + int(grams[at:end].argmin()) for at, end in enumerate(beyond.tolist())])
-    return np.column_stack([chosen.astype(np.uint64), grams[chosen]])
+    chosen, last = [], -1
+    for at, end in enumerate(beyond.tolist()):
+        lowest = end - 1 - int(grams[at:end][::-1].argmin())
+        # Among equal runs the one chosen before stays, so that repetitive text has no more fingerprints than other text.
+        if last < at or grams[lowest] != grams[last]:
+            last = lowest
+            chosen.append(last)
+    return np.column_stack([np.array(chosen, dtype=np.uint64), grams[chosen]])
 
 
 def _line_rows(min_words: int):
