@@ -31,6 +31,10 @@ def _finite(name: str) -> F.Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) < F.lit(float("inf")))
 
 
+# Share of a sum of squares below which the rest after demeaning counts as zero.
+_RESIDUE = 1e-24
+
+
 def regression_rows(complete: DataFrame, y: str = Y_COLUMN, x: str = X_COLUMN) -> DataFrame:
     """``country, year, x, y`` for complete-case rows where both are finite."""
     return complete.where(_finite(y) & _finite(x)).select(
@@ -41,7 +45,7 @@ def _country_demeaned(rows: DataFrame) -> DataFrame:
     # A country has one row per year, so the window groups are small.
     w = Window.partitionBy("country")
     return rows.select(
-        "country", "year",
+        "country", "year", "x", "y",
         (F.col("x") - F.avg("x").over(w)).alias("dx"),
         (F.col("y") - F.avg("y").over(w)).alias("dy"),
     )
@@ -56,10 +60,13 @@ def within_estimator(complete: DataFrame) -> DataFrame:
         F.sum(F.col("dx") * F.col("dy")).alias("sxy"),
         F.sum(F.col("dx") * F.col("dx")).alias("sxx"),
         F.sum(F.col("dy") * F.col("dy")).alias("syy"),
+        F.sum(F.col("x") * F.col("x")).alias("xx"),
+        F.sum(F.col("y") * F.col("y")).alias("yy"),
     )
-    slope = F.when(F.col("sxx") != 0, F.col("sxy") / F.col("sxx"))
+    # A variable that is constant within every country leaves only rounding residue.
+    slope = F.when(F.col("sxx") > _RESIDUE * F.col("xx"), F.col("sxy") / F.col("sxx"))
     rss = F.col("syy") - slope * F.col("sxy")
-    r2 = F.when((F.col("syy") != 0) & slope.isNotNull(), F.lit(1.0) - rss / F.col("syy"))
+    r2 = F.when((F.col("syy") > _RESIDUE * F.col("yy")) & slope.isNotNull(), F.lit(1.0) - rss / F.col("syy"))
     return sums.select("n_obs", "n_countries", slope.alias("slope"), r2.alias("r2_within"))
 
 

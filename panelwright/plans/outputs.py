@@ -28,6 +28,10 @@ CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": ""}
 READ_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "\u0000"}
 
 
+# Present in a run's folder once the run is published.
+PUBLISHED = "_published"
+
+
 class FileSystem:
     """The Hadoop file system behind a path, as Spark itself sees it."""
 
@@ -84,6 +88,20 @@ class RunFolder:
     it, reusing every output already committed.
     """
 
+    @classmethod
+    def begin(cls, spark: SparkSession, root: str, run_key: str) -> RunFolder:
+        """The run to work on under ``run_key``: the last one if it stopped before it was published, else a new one.
+
+        The first run of a key lies in the folder of that name, later ones in
+        ``<run_key>.2``, ``<run_key>.3`` and so on.
+        """
+        names = FileSystem(spark).list_names(f"{root.rstrip('/')}/runs")
+        numbers = [int(n[len(run_key) + 1:]) for n in names
+                   if n.startswith(f"{run_key}.") and n[len(run_key) + 1:].isdigit()]
+        last = max([*numbers, 1])
+        run = cls(spark, root, run_key if last == 1 else f"{run_key}.{last}")
+        return cls(spark, root, f"{run_key}.{last + 1}") if run.done(PUBLISHED) else run
+
     def __init__(self, spark: SparkSession, root: str, run_key: str):
         self.spark = spark
         self.fs = FileSystem(spark)
@@ -104,10 +122,19 @@ class RunFolder:
         write(staging)
         parent = final.rsplit("/", 1)[0]
         self.fs.mkdirs(parent)
-        if not self.fs.rename(staging, final):
-            raise OSError(f"could not commit {staging} as {final}")
+        self._move(staging, final)
         return final
 
+    def _move(self, source: str, final: str) -> None:
+        """Renames to ``final``; an output that is there already is moved aside first, since a rename would land inside it."""
+        if self.fs.exists(final):
+            aside = f"{self.path}/_superseded"
+            self.fs.mkdirs(aside)
+            if not self.fs.rename(final, f"{aside}/{uuid.uuid4().hex[:12]}"):
+                raise OSError(f"could not replace {final}")
+        if not self.fs.rename(source, final):
+            raise OSError(f"could not commit {source} as {final}")
+
     def write_csv(self, name: str, df: DataFrame, sort_by: Sequence[str] = ()) -> str:
         """Headed CSV; quotes doubled inside quoted cells; null as an empty cell."""
         out = df.orderBy(*sort_by) if sort_by else df
@@ -133,8 +160,7 @@ class RunFolder:
             if self.fs.exists(part):
                 final = self.location(name)
                 self.fs.mkdirs(final.rsplit("/", 1)[0])
-                if not self.fs.rename(part, final):
-                    raise OSError(f"could not commit {part} as {final}")
+                self._move(part, final)
             else:
                 empty = df.sparkSession.createDataFrame([], df.select(*columns).schema)
                 self._commit(name, lambda p: empty.coalesce(1).write.options(**CSV_OPTIONS).csv(p))
@@ -156,6 +182,8 @@ class RunFolder:
         self.fs.mkdirs(marker_dir)
         stamp = f"{time.time_ns():020d}"
         self.fs.write_text(f"{marker_dir}/{stamp}-{uuid.uuid4().hex[:8]}", self.run_key)
+        if not self.done(PUBLISHED):
+            self.fs.write_text(self.location(PUBLISHED), "")
 
 
 def current_run(spark: SparkSession, root: str) -> str | None:

@@ -7,11 +7,9 @@ every column layout. The files are therefore read as text with an explicit
 one-column schema and split by the same rules as stored bodies
 (``panelwright.sources.responses``).
 
-Files are split for reading like any large input. The number of each record
-in its file is rebuilt from the split it was read in: within a split, rows
-arrive in file order, so a row's position is its row id minus the split's
-first row id, and the records of earlier splits of the same file are added.
-Only one row per split travels to that step, never the lines themselves.
+Files are split for reading like any large input. The records are written once
+to the shared folder with the order in which their split holds them; a record's
+number in its file is its rank in the split plus the records of earlier splits.
 """
 
 from __future__ import annotations
@@ -20,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelwright.functions.csvtext import split_fields_sql
+from panelwright.session import fresh_dir
 from panelwright.sources.responses import LINE_COLUMNS, header_check, lines_from_records
 
 # The request a file answers is the number its file name starts with.
@@ -29,27 +28,30 @@ REQUEST_FROM_NAME = r"([0-9]+)[^/]*$"
 def file_records(spark: SparkSession, folder: str) -> DataFrame:
     """Non-empty records of every file: ``request_id, _pos, _record``, where
     ``_pos`` numbers the records of a file from 0 (the header)."""
-    text = (
+    path = fresh_dir(spark, "csv-records")
+    (
         spark.read.schema("value string").option("lineSep", "\n").text(folder)
         .select(
-            F.regexp_replace("value", r"\r\z", "").alias("_record"),
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_block_start").alias("_block"),
-        )
-        .where(F.col("_record") != "")
-        .withColumn("_row", F.monotonically_increasing_id())
+            "value", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_size").alias("_size"),
+            F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_row"))
+        .write.parquet(path)
     )
+    text = spark.read.parquet(path).withColumn("_filled", ~F.col("value").isin("", "\r"))
     splits = text.groupBy("_file", "_block").agg(
-        F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+        F.count_if("_filled").alias("_n"), F.sum(F.octet_length("value") + 1).alias("_bytes"), F.max("_row").alias("_last"))
+    whole = Window.partitionBy("_file")
+    earlier = whole.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select(
-        "_file", "_block", "_first",
-        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
-    )
-    return text.join(offsets, ["_file", "_block"]).select(
+        "_file", "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
+        F.sum("_bytes").over(whole).alias("_total"), F.max("_last").over(whole).alias("_end"))
+    within = Window.partitionBy("_file", "_block").orderBy("_row")
+    numbered = text.withColumn("_at", F.count_if("_filled").over(within) - 1).where("_filled")
+    # Only a carriage return before a line feed belongs to the line end; the last record may have none.
+    unended = (F.col("_row") == F.col("_end")) & (F.col("_total") > F.col("_size"))
+    return numbered.join(offsets, ["_file", "_block"]).select(
         F.regexp_extract("_file", REQUEST_FROM_NAME, 1).cast("bigint").alias("request_id"),
-        (F.col("_offset") + F.col("_row") - F.col("_first")).alias("_pos"),
-        "_record",
+        (F.col("_offset") + F.col("_at")).alias("_pos"),
+        F.when(unended, F.col("value")).otherwise(F.regexp_replace("value", r"\r\z", "")).alias("_record"),
     )
 
 

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from panelwright.session import fresh_dir
 from panelwright.sources.responses import LINE_COLUMNS, parse_bodies
 
 FORMAT = "panel_remote"
@@ -118,9 +119,16 @@ def remote_lines(spark: SparkSession, specs: DataFrame, cache_dir: str | None =
                  timeout: float = 60, retries: int = 2) -> DataFrame:
     """Every spec's observations straight from the service, one request per
     spec (its ``source_url``), as raw text lines: ``spec_id, url`` and the
-    accepted records of the answer, numbered from 1."""
+    accepted records of the answer, numbered from 1. The answers are saved in
+    the shared folder before they are parsed. If a request failed, an error
+    names the specs and their status."""
     requests = [(int(r["spec_id"]), r["source_url"]) for r in specs.select("spec_id", "source_url").collect()]
-    answers = read_remote(spark, requests, cache_dir, timeout, retries).where(F.col("status_code") == 200)
+    path = fresh_dir(spark, "remote-answers")
+    read_remote(spark, requests, cache_dir, timeout, retries).write.parquet(path)
+    answers = spark.read.schema(SCHEMA).parquet(path)
+    failed = answers.where("status_code is null or status_code != 200").select("spec_id", "status_code").collect()
+    if failed:
+        raise RuntimeError("no answer for " + ", ".join(f"spec {r[0]} (status {r[1]})" for r in sorted(failed)))
     # Each answer is its own "request": its spec gives the measure column.
     keyed = answers.withColumn("request_id", F.col("spec_id"))
     rules = keyed.select("request_id", "spec_id").join(specs.select("spec_id", "measure_column"), "spec_id")

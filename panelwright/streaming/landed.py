@@ -110,6 +110,10 @@ def ranked_lines(valid_raw: DataFrame) -> DataFrame:
     )
 
 
+# ``date_trunc`` would pass through the session time zone, where an hour may be missing.
+HOUR = "landed_at - make_dt_interval(0, 0, minute(landed_at), extract(second from landed_at))"
+
+
 class StreamingPanel:
     """The tables of a streaming panel below ``root``, fed batch by batch.
 
@@ -151,7 +155,7 @@ class StreamingPanel:
         try:
             if "landing" in self.outputs:
                 self.landing.append(
-                    batch.groupBy("DATAFLOW", F.date_trunc("hour", "landed_at").alias("landed_hour"), "request_id")
+                    batch.groupBy("DATAFLOW", F.expr(HOUR).alias("landed_hour"), "request_id")
                     .agg(F.count(F.lit(1)).alias("n")),
                     batch_id)
             if self._needs("series", "master", "wide", "quality", "rejected"):

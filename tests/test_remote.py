@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import types as T
 
 from panelwright.sources.remote import cache_name, remote_lines, with_format
@@ -23,12 +24,15 @@ ANSWERS = {
 def test_remote_lines_from_cached_answers(spark, tmp_path):
     urls = {1: "https://stats.invalid/data/A?startPeriod=1983", 2: "https://stats.invalid/data/B",
             3: "https://stats.invalid/data/C?format=csv"}
+    # Spec 3 has no saved answer and its host does not exist.
     for spec_id, body in ANSWERS.items():
         with open(os.path.join(tmp_path, cache_name(with_format(urls[spec_id]))), "w", newline="") as f:
             f.write(body)
     specs = spark.createDataFrame(
         [(1, "MEASURE", urls[1]), (2, "TRANSACTION", urls[2]), (3, "MEASURE", urls[3])], SPECS)
-    got = {tuple(r) for r in remote_lines(spark, specs, str(tmp_path), timeout=1, retries=0)
+    with pytest.raises(RuntimeError, match="spec 3"):
+        remote_lines(spark, specs, str(tmp_path), timeout=1, retries=0)
+    got = {tuple(r) for r in remote_lines(spark, specs.where("spec_id < 3"), str(tmp_path), timeout=1, retries=0)
            .select("spec_id", "line_no", "REF_AREA", "MEASURE", "TRANSACTION", "TIME_PERIOD", "OBS_VALUE").collect()}
     assert got == {
         (1, 1, "SWE", "UNE_LF", None, "2020", "8.3"),
