@@ -51,7 +51,7 @@ def _sentence_ids(rules: list[tuple[str, list[str]]]) -> dict[str, int]:
 def _found(text: Column, boundary: str, known: dict[str, int]) -> Column:
     """Identifiers of the known sentences between boundaries, in order."""
     plain = F.trim(F.regexp_replace(F.regexp_replace(F.lower(text), boundary, "\x00"), "[^a-z0-9\x00]+", " "))
-    sentences = F.filter(F.transform(F.split(plain, "\x00"), F.trim), lambda s: s.isin(list(known)))
+    sentences = F.filter(F.transform(F.split(plain, "\x00"), lambda s: F.trim(s)), lambda s: s.isin(list(known)))
     ids = F.create_map(*(F.lit(x) for pair in known.items() for x in pair))
     return F.coalesce(F.transform(sentences, lambda s: ids[s]), F.array().cast("array<int>"))
 

@@ -26,6 +26,8 @@ from panelwright.llm.staging import staged
 from panelwright.llm.words import mix, span_hashes, text_blocks, word_spans
 
 BACKOFF = 0.4
+#: Bytes of text in a block; larger blocks repeat more of their n-grams.
+BLOCK_BYTES = 4 << 20
 #: Distinct n-grams of all blocks that one hash range holds, on average.
 RANGE_ENTRIES = 1_000_000
 
@@ -50,7 +52,7 @@ def _unplanes(data: bytes, kind: str) -> np.ndarray:
 def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     block = TaskContext.get().partitionId() << 32
     for batch in batches:
-        for first, data, offsets in text_blocks(batch["text"]):
+        for first, data, offsets in text_blocks(batch["text"], BLOCK_BYTES):
             starts, ends, own = word_spans(data, offsets)
             vocabulary, words = np.unique(span_hashes(data, starts, ends) >> np.uint64(64 - WORD_BITS), return_inverse=True)
             rows = batch["doc_id"].slice(first, len(own) - 1).to_pylist()

@@ -10,6 +10,7 @@ the same ids. Texts with white space beyond ASCII are encoded as a whole.
 from __future__ import annotations
 
 import os
+from array import array
 from functools import cache
 
 import numpy as np
@@ -19,7 +20,7 @@ import pyarrow.compute as pc
 from panelwright.llm.words import text_blocks
 
 #: Distinct pieces that a Python worker remembers; more are encoded again when met again.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 
 _WIDE_SPACE = "[\x1c-\x1f\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 _CLASS = np.zeros(256, dtype=np.uint8)  # 1 white space, 2 ASCII letter, 3 part of a wider character
@@ -45,13 +46,13 @@ class TokenEncoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
-        self._known: dict[str, np.ndarray] = {}
+        self._known: dict[str, bytes] = {}
 
-    def _encode(self, pieces: list[str]) -> list[np.ndarray]:
+    def _encode(self, pieces: list[str]) -> list[bytes]:
         encoded = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return [np.array(x.ids, dtype=np.uint32) for x in encoded]
+        return [array("I", x.ids).tobytes() for x in encoded]
 
-    def _piece_ids(self, pieces: list[str]) -> list[np.ndarray]:
+    def _piece_ids(self, pieces: list[str]) -> list[bytes]:
         known = self._known
         found = [known.get(x) for x in pieces]
         missing = [i for i, x in enumerate(found) if x is None]
@@ -71,13 +72,13 @@ class TokenEncoder:
         pieces = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
         coded = pieces.dictionary_encode()
         ids = self._piece_ids(coded.dictionary.to_pylist())
-        size = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
+        size = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
         start = np.concatenate([[0], np.cumsum(size)])
         which = coded.indices.to_numpy()
         n = size[which]
         ends = np.concatenate([[0], np.cumsum(n)])
         at = np.repeat(start[which] - ends[:-1], n) + np.arange(ends[-1])
-        return np.concatenate(ids)[at], ends[np.searchsorted(bounds, offsets)]
+        return np.frombuffer(b"".join(ids), np.uint32)[at], ends[np.searchsorted(bounds, offsets)]
 
     def encode(self, texts: pa.Array):
         """Yields the ids of each text in order (null: no ids)."""
@@ -90,7 +91,7 @@ class TokenEncoder:
             ids, own = self._block(data, offsets)
             for i in range(n):
                 if wide[first + i]:
-                    yield self._encode([bytes(data[offsets[i]:offsets[i + 1]]).decode()])[0]
+                    yield np.frombuffer(self._encode([bytes(data[offsets[i]:offsets[i + 1]]).decode()])[0], np.uint32)
                 else:
                     yield ids[own[i]:own[i + 1]]
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -63,13 +64,19 @@ class Classifier:
         return 1 / (1 + np.exp(-(out + self.bias)))
 
 
+@cache
+def _identity_hashes() -> np.ndarray:
+    """Identity terms have no stems: a stem would carry their blame around the penalty."""
+    return np.concatenate([word_hash(line.split()) for line in IDENTITY_TERMS])
+
+
 def _words_and_stems(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, int]]:
     """Block by block: first row, then row in the block and hash of each word and of each longer word's stem, and the number of rows."""
     for first, data, offsets in text_blocks(texts):
         starts, ends, own = word_spans(data, offsets, BARE)
         hashes = span_hashes(data, starts, ends)
         rows = np.repeat(np.arange(len(own) - 1), np.diff(own))
-        long = ends - starts > STEM
+        long = (ends - starts > STEM) & ~np.isin(hashes, _identity_hashes())
         stems = ~span_hashes(data, starts[long], starts[long] + STEM)
         yield first, np.concatenate([rows, rows[long]]), np.concatenate([hashes, stems]), len(own) - 1
 
@@ -127,7 +134,9 @@ def _swaps(x: np.ndarray, groups: list[np.ndarray]) -> np.ndarray:
             n = x[:, term].sum()
             for other in group[group != term] if n else []:
                 change = np.zeros(x.shape[1])
-                change[term], change[other] = -1, 1
+                change[term] = -1
+                if other != group[0]:  # the neutral term says nothing, so that a group cannot carry blame together
+                    change[other] = 1
                 changes.append(change * np.sqrt(n / (len(group) - 1)))
     return np.array(changes).reshape(-1, x.shape[1])
 
