@@ -40,13 +40,17 @@ _BLOCK = "block long, doc_ids array<long>, words binary, vocabulary binary, offs
 
 
 def _planes(x: np.ndarray) -> bytes:
-    """Equal bytes of all integers together, which compresses better."""
-    return np.ascontiguousarray(x.view(np.uint8).reshape(len(x), -1).T).tobytes()
+    """Integers compressed with equal bytes of all of them together, after their number."""
+    planes = np.ascontiguousarray(x.view(np.uint8).reshape(len(x), -1).T)
+    return len(x).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
 
 
 def _unplanes(data: bytes, kind: str) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).reshape(-1)
+    size, n = np.dtype(kind).itemsize, int.from_bytes(data[:8], "little")
+    if not n:
+        return np.zeros(0, kind)
+    planes = pa.decompress(data[8:], decompressed_size=n * size, codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(size, n).T).view(kind).reshape(-1)
 
 
 def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
