@@ -9,7 +9,7 @@ returning). They are thin: the work lives in ``panelwright.operators``,
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwright.operators import approx, charts, econometrics, fetchlog, quality
@@ -20,7 +20,7 @@ from panelwright.plans import statements
 from panelwright.plans.build import PanelPlan, build_panel
 from panelwright.plans.outputs import RunFolder, read_csv
 from panelwright.plans.pipeline import WIDE_SCHEMA, run_panel
-from panelwright.session import fresh_dir
+from panelwright.session import fresh_dir, shared_dir
 from panelwright.sources import responses as S
 from panelwright.sources.tables import read_inputs
 
@@ -36,6 +36,16 @@ def _plan(spark: SparkSession, folder: str) -> PanelPlan:
 
 # ---- lines -----------------------------------------------------------------
 
+def _written(spark, name: str, df: DataFrame, sort_by: tuple[str, ...] = ()) -> DataFrame:
+    """Writes an output below the shared folder, in place of the previous one,
+    and returns what was written: headed CSV if ``sort_by`` orders its rows,
+    else Parquet."""
+    run = RunFolder.begin(spark, f"{shared_dir(spark)}/outputs/{name}", "run")
+    path = run.write_csv(name, df, sort_by) if sort_by else run.write_parquet(name, df)
+    run.publish()
+    return read_csv(spark, path, df.schema) if sort_by else run.read_parquet(name)
+
+
 def raw_lines(spark, folder):
     """Every line of a successful request once, landed or parsed from a stored
     body, with its spec and request time; raw text as stored."""
@@ -57,7 +67,7 @@ def valid_lines(spark, folder):
 def rejected_lines(spark, folder):
     """Lines that cleaning drops, with the first failing test (no_country,
     bad_year, bad_value) and their raw text."""
-    return _plan(spark, folder).rejected
+    return _written(spark, "rejected_lines", _plan(spark, folder).rejected)
 
 
 def allowed_lines(spark, folder):
@@ -102,14 +112,14 @@ def response_lines(spark, folder):
     """Stored response bodies parsed into raw text lines, one per accepted
     record."""
     i = read_inputs(spark, folder)
-    return S.response_lines(i.responses, i.fetches, i.specs)
+    return _written(spark, "response_lines", S.response_lines(i.responses, i.fetches, i.specs))
 
 
 def rejected_responses(spark, folder):
     """Bodies (no request logged, unusable header) and records (wrong field
     count) that cannot be parsed, with a reason."""
     i = read_inputs(spark, folder)
-    return S.rejected_responses(i.responses, i.fetches, i.specs)
+    return _written(spark, "rejected_responses", S.rejected_responses(i.responses, i.fetches, i.specs))
 
 
 # ---- panels ----------------------------------------------------------------
@@ -117,13 +127,13 @@ def rejected_responses(spark, folder):
 def master_panel(spark, folder):
     """All spec series stacked into one long panel, one value per country,
     indicator and year; a later spec wins."""
-    return _plan(spark, folder).master
+    return _written(spark, "master", _plan(spark, folder).master, ("country", "indicator", "year"))
 
 
 def wide_panel(spark, folder):
     """The master pivoted to one row per country-year with the four headline
     indicator columns."""
-    return _plan(spark, folder).wide
+    return _written(spark, "wide", _plan(spark, folder).wide, ("country", "year"))
 
 
 def wide_panel_all(spark, folder):
@@ -141,7 +151,7 @@ def wide_panel_dynamic(spark, folder):
 
 def complete_cases(spark, folder):
     """Country-years of the wide panel with all four headline indicators known."""
-    return _plan(spark, folder).complete
+    return _written(spark, "complete", _plan(spark, folder).complete, ("country", "year"))
 
 
 def panel_slice(spark, folder, indicator: str = "UNEMPLOYMENT_RATE", country: str | None = "NRD"):
