@@ -9,10 +9,12 @@ returning). They are thin: the work lives in ``panelwright.operators``,
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwright.operators import approx, charts, econometrics, fetchlog, quality
+from panelwright.operators import approx, charts, econometrics, fetchlog, quality, quarterly
 from panelwright.operators import lines as L
 from panelwright.operators import panel as P
 from panelwright.operators import resolve as R
@@ -154,6 +156,17 @@ def complete_cases(spark, folder):
     return _written(spark, "complete", _plan(spark, folder).complete, ("country", "year"))
 
 
+def annotated_master(spark, folder):
+    """The master with each area's name and each value's unit and status flag."""
+    return _plan(spark, folder).annotated
+
+
+def quarterly_panel(spark, folder):
+    """The long panel at quarterly frequency, from the lines whose period is a
+    quarter."""
+    return quarterly.quarterly_panel(_plan(spark, folder).typed_raw)
+
+
 def panel_slice(spark, folder, indicator: str = "UNEMPLOYMENT_RATE", country: str | None = "NRD"):
     """One indicator, and optionally one country, cut out of the master panel."""
     return P.panel_slice(_plan(spark, folder).master, indicator, country)
@@ -162,7 +175,8 @@ def panel_slice(spark, folder, indicator: str = "UNEMPLOYMENT_RATE", country: st
 def preset_complete_panel(spark, folder):
     """Complete cases built from the four preset specs only."""
     i = read_inputs(spark, folder)
-    preset = i.with_specs(i.specs.where(F.col("spec_id").isin(*PRESET_SPEC_IDS)))
+    chosen = F.col("spec_id").isin(*PRESET_SPEC_IDS)
+    preset = replace(i, specs=i.specs.where(chosen), fetches=i.fetches.where(chosen))
     return build_panel(preset).complete
 
 
@@ -244,6 +258,11 @@ def value_vintages(spark, folder):
     return quality.value_vintages(_plan(spark, folder).fetch_series)
 
 
+def series_outliers(spark, folder):
+    """Master values far outside their own series' usual range."""
+    return quality.series_outliers(_plan(spark, folder).master)
+
+
 def rejected_line_summary(spark, folder):
     """Per spec and reason: quarantined lines and the requests they come from."""
     return quality.rejected_line_summary(_plan(spark, folder).rejected)
@@ -334,6 +353,12 @@ def panel_two_way_fixed_effects(spark, folder):
     return econometrics.two_way_fixed_effects(_plan(spark, folder).complete)
 
 
+def panel_regression(spark, folder):
+    """Unemployment on growth, inflation and the interest rate with country and
+    year fixed effects; standard errors clustered by country."""
+    return econometrics.panel_regression(_plan(spark, folder).complete)
+
+
 # ---- whole job and files ---------------------------------------------------
 
 def panel_run(spark, folder):

@@ -6,6 +6,8 @@ Order of lines is data, not position: every later step orders lines by
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +40,7 @@ def successful_requests(rules: DataFrame) -> DataFrame:
     return rules.where(F.col("status_code") == 200).drop("status_code")
 
 
-def raw_lines(inputs: Inputs) -> DataFrame:
+def raw_lines(inputs: Inputs, extra: Sequence[str] = ()) -> DataFrame:
     """Every line of a successful request once, landed or parsed from a body.
 
     Both sources are hash-partitioned by ``request_id`` (the bodies before they
@@ -46,30 +48,32 @@ def raw_lines(inputs: Inputs) -> DataFrame:
     request log, the removal of copies and the per-response choice of a line
     downstream all group by keys that start with ``request_id``, so they reuse
     this one exchange. When a line exists in both sources, the landed copy wins.
+    ``extra`` names further fields of the observations to carry along.
     """
     rules = request_rules(inputs.fetches, inputs.specs)
-    landed = inputs.observations.select(*LINE_COLUMNS, F.lit(0).alias("_src")).repartition("request_id")
+    landed = inputs.observations.select(*LINE_COLUMNS, *extra, F.lit(0).alias("_src")).repartition("request_id")
     parsed = (
-        parse_bodies(inputs.responses, rules)
+        parse_bodies(inputs.responses, rules, fields=(*RAW_FIELDS, *extra))
         .where(F.col("status") == "ok")
-        .select(*LINE_COLUMNS, F.lit(1).alias("_src"))
+        .select(*LINE_COLUMNS, *extra, F.lit(1).alias("_src"))
     )
-    return resolve_sources(landed.unionByName(parsed), rules)
+    return resolve_sources(landed.unionByName(parsed), rules, extra)
 
 
-def resolve_sources(lines: DataFrame, rules: DataFrame) -> DataFrame:
+def resolve_sources(lines: DataFrame, rules: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """One row per ``(request_id, line_no)`` of a successful request; among
     copies the lowest ``_src`` wins (a landed line before a parsed one).
 
     Copies are removed first, grouping by the line only; the request's spec
     rules are joined afterwards on ``request_id``, which the lines are already
-    partitioned by. Output: ``RAW_LINE_COLUMNS`` and the spec's ``RULE_COLUMNS``.
+    partitioned by. Output: ``RAW_LINE_COLUMNS``, ``extra`` and the
+    spec's ``RULE_COLUMNS``.
     """
-    fields = F.struct(*[F.col(c) for c in RAW_FIELDS])
+    fields = F.struct(*RAW_FIELDS, *extra)
     once = lines.groupBy("request_id", "line_no").agg(F.min_by(fields, F.col("_src")).alias("_raw"))
     return once.join(successful_requests(rules), "request_id").select(
         "request_id", "line_no", "spec_id", "requested_at",
-        *[F.col(f"_raw.{c}").alias(c) for c in RAW_FIELDS], *RULE_COLUMNS)
+        *[F.col(f"_raw.{c}").alias(c) for c in (*RAW_FIELDS, *extra)], *RULE_COLUMNS)
 
 
 def measure_field(measure_column: F.Column) -> F.Column:
@@ -83,13 +87,13 @@ def measure_field(measure_column: F.Column) -> F.Column:
 MEASURE_FIELD_SQL = "CASE measure_column WHEN 'MEASURE' THEN MEASURE WHEN 'TRANSACTION' THEN TRANSACTION END"
 
 
-def typed_with_raw(raw: DataFrame) -> DataFrame:
+def typed_with_raw(raw: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Raw lines (with their spec rules) plus the typed fields ``country,
     indicator_raw, year, value`` (rules in ``panelwright.functions.text``).
 
     The projection is written as SQL text, which builds it in one call."""
     return raw.selectExpr(
-        *RAW_LINE_COLUMNS, *RULE_COLUMNS,
+        *RAW_LINE_COLUMNS, *extra, *RULE_COLUMNS,
         f"upper({strip_ws_sql('REF_AREA')}) AS country",
         f"{strip_ws_sql(MEASURE_FIELD_SQL)} AS indicator_raw",
         f"{lenient_year_sql('TIME_PERIOD')} AS year",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelwright.operators.upsert import LatestTable
+from panelwright.operators.upsert import LatestTable, PartLog
 
 # The headline indicators of the wide panel, in their column order.
 HEADLINE = ("CPI_YOY", "UNEMPLOYMENT_RATE", "GDP_GROWTH_REAL", "RATE")
@@ -144,3 +144,26 @@ def upsert_master(table: LatestTable, fetch_series: DataFrame) -> bool:
     requested_at, request_id)`` is greater; new keys are inserted; nothing is
     deleted. Merging the same rows again changes nothing."""
     return table.merge(fetch_series.select(*MASTER_HISTORY_COLUMNS))
+
+
+def withdraw_responses(table: LatestTable, requests: DataFrame, fetch_series: DataFrame) -> None:
+    """Take the values of faulty responses back out of an updatable master table.
+
+    ``requests`` names them by ``request_id``; ``fetch_series`` holds the rows of
+    all responses, from which each affected key gets the best value that
+    remains. A key that no remaining response delivers disappears; all others
+    stay as they are. The withdrawn ids are kept beside the table, so responses
+    may be withdrawn again, in portions and in any order, and a withdrawal that
+    stopped midway is completed by repeating it.
+    """
+    ids = T.StructType([T.StructField("request_id", T.LongType())])
+    log = PartLog(table.spark, f"{table.path}-withdrawn", ids)
+    log.append(requests.select("request_id").distinct())
+    withdrawn = log.read().distinct()
+    current = table.read()
+    affected = current.join(withdrawn, "request_id", "left_semi").select(*table.key)
+    remaining = (
+        fetch_series.select(*MASTER_HISTORY_COLUMNS)
+        .join(affected, table.key, "left_semi").join(withdrawn, "request_id", "left_anti")
+    )
+    table.replace(current.join(withdrawn, "request_id", "left_anti").unionByName(table.latest(remaining)))

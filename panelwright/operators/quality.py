@@ -216,6 +216,29 @@ def country_counts_per_year(master: DataFrame, complete: DataFrame) -> DataFrame
     )
 
 
+# A value this many times its series' spread away from the median is an outlier.
+OUTLIER_SPREADS = 10
+
+
+def series_outliers(master: DataFrame, spreads: float = OUTLIER_SPREADS) -> DataFrame:
+    """Values far outside their own series' range, such as mixed-up units.
+
+    A series is one indicator of one country. Its spread is the median distance
+    of its finite values from their median, which a few wrong values cannot
+    shift. Infinite values are always listed. Medians are exact: a series has
+    one row per year, so its window is small.
+    """
+    series = Window.partitionBy("indicator", "country")
+    finite = F.abs("value") < F.lit(float("inf"))
+    distance = F.abs(F.col("value") - F.col("median"))
+    return (
+        master.withColumn("median", F.median(F.when(finite, F.col("value"))).over(series))
+        .withColumn("spread", F.median(F.when(finite, distance)).over(series))
+        .where(~finite | (distance > spreads * F.col("spread")))
+        .select("indicator", "country", "year", "value", "median", "spread")
+    )
+
+
 def rejected_line_summary(rejected: DataFrame) -> DataFrame:
     """Per spec and reason: quarantined lines and the requests they come from,
     to find broken responses or sources without reading the lines.

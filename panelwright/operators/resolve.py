@@ -33,6 +33,28 @@ def allowed_lines(valid_raw: DataFrame) -> DataFrame:
     )
 
 
+def is_kept() -> F.Column:
+    """Whether a valid line may supply its response's value: any line of a spec
+    without an allow-list, else one whose code is listed."""
+    return F.col("allow_list").isNull() | (F.array_position("allow_list", F.col("indicator_raw")) > 0)
+
+
+def line_rank() -> tuple[F.Column, F.Column]:
+    """``_r1, _r2``: the order of a line within its response (greater wins).
+    With an allow-list the best listed code wins and then the first line;
+    without one the last line."""
+    has_list = F.col("allow_list").isNotNull()
+    pos = F.array_position("allow_list", F.col("indicator_raw"))
+    return (F.when(has_list, 1 - pos).otherwise(F.lit(0)).cast("bigint").alias("_r1"),
+            F.when(has_list, -F.col("line_no")).otherwise(F.col("line_no")).cast("bigint").alias("_r2"))
+
+
+def ranked_lines(valid_raw: DataFrame) -> DataFrame:
+    """Valid lines that their spec keeps, with their rank in their response."""
+    return valid_raw.where(is_kept()).select(
+        "request_id", "line_no", "spec_id", "requested_at", "indicator", "country", "year", "value", *line_rank())
+
+
 def resolve_responses(valid_raw: DataFrame) -> DataFrame:
     """One row per ``(request_id, country, year)``: the line each response keeps.
 

@@ -11,6 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from panelwright.operators import annotate
 from panelwright.operators import lines as L
 from panelwright.operators import panel as P
 from panelwright.operators import resolve as R
@@ -29,6 +30,11 @@ class PanelPlan:
     def typed_raw(self) -> DataFrame:
         return L.typed_with_raw(self.raw)
 
+    @cached_property
+    def annotated(self) -> DataFrame:
+        raw = L.raw_lines(self.inputs, annotate.TEXT_FIELDS)
+        return annotate.annotated_master(L.typed_with_raw(raw, annotate.TEXT_FIELDS))
+
     @cached_property
     def typed(self) -> DataFrame:
         return self.typed_raw.select(*L.TYPED_COLUMNS)

@@ -17,6 +17,8 @@ Outcome of each body and record (column ``status``):
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,13 +29,17 @@ from panelwright.sources.tables import RAW_FIELDS
 LINE_COLUMNS = ("request_id", "line_no") + RAW_FIELDS
 REQUIRED_FIELDS = ("REF_AREA", "TIME_PERIOD", "OBS_VALUE")
 
+# Fields that a body heads with a name of its own.
+HEADINGS = {"REF_AREA_LABEL": "Reference area"}
+
 
-def parse_bodies(responses: DataFrame, rules: DataFrame, repartition: bool = True) -> DataFrame:
+def parse_bodies(responses: DataFrame, rules: DataFrame, repartition: bool = True,
+                 fields: Sequence[str] = RAW_FIELDS) -> DataFrame:
     """One row per accepted record and per rejected body or record.
 
     ``rules`` is the request log with each request's ``measure_column``
     (``panelwright.operators.lines.request_rules``). Columns: ``request_id,
-    line_no, status`` and the raw fields of ``RAW_FIELDS``. Copies of a body
+    line_no, status`` and the raw ``fields``. Copies of a body
     give copies of its rows; callers that need one row per line drop them by
     ``(request_id, line_no)``.
 
@@ -71,7 +77,7 @@ def parse_bodies(responses: DataFrame, rules: DataFrame, repartition: bool = Tru
         status.alias("_body_status"),
         F.posexplode(records).alias("_pos", "_record"),
     )
-    return lines_from_records(exploded)
+    return lines_from_records(exploded, fields)
 
 
 def header_check(header: Column, known: Column, measure_column: Column) -> tuple[Column, Column]:
@@ -86,7 +92,7 @@ def header_check(header: Column, known: Column, measure_column: Column) -> tuple
     return accepted, status
 
 
-def lines_from_records(records: DataFrame) -> DataFrame:
+def lines_from_records(records: DataFrame, fields: Sequence[str] = RAW_FIELDS) -> DataFrame:
     """Records to output rows, by the rules in the module docstring.
 
     ``records`` has ``request_id``, ``_header`` (the header's fields),
@@ -105,8 +111,8 @@ def lines_from_records(records: DataFrame) -> DataFrame:
         "CASE WHEN _body_status IS NULL THEN CAST(_pos AS BIGINT) END AS line_no",
         f"coalesce(_body_status, CASE WHEN {same_width} THEN 'ok' ELSE 'field_count' END) AS status",
     ]
-    for name in RAW_FIELDS:
-        pos = f"array_position(_header, '{name}')"
+    for name in fields:
+        pos = f"array_position(_header, '{HEADINGS.get(name, name)}')"
         cell = f"CASE WHEN {same_width} AND {pos} > 0 THEN element_at(_fields, CAST({pos} AS INT)) END"
         out.append(f"{null_if_missing_sql(cell)} AS {name}")
     return fielded.selectExpr(*out)

@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 
 from panelwright.operators import lines as L
 from panelwright.operators.panel import HEADLINE
+from panelwright.operators.resolve import ranked_lines
 from panelwright.operators.upsert import LatestTable, PartLog
 from panelwright.sources.ingest import ResponseIngest
 from panelwright.sources.responses import LINE_COLUMNS
@@ -97,19 +98,6 @@ def response_stream(spark: SparkSession, folder: str, files_per_batch: int = 1)
             .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
 
 
-def ranked_lines(valid_raw: DataFrame) -> DataFrame:
-    """Valid lines that their spec keeps, with ``_r1, _r2``: the order of a
-    line within its response (greater wins). With an allow-list the best
-    listed code wins and then the first line; without one the last line."""
-    has_list = F.col("allow_list").isNotNull()
-    pos = F.array_position("allow_list", F.col("indicator_raw"))
-    return valid_raw.where(~has_list | (pos > 0)).select(
-        "request_id", "line_no", "spec_id", "requested_at", "indicator", "country", "year", "value",
-        F.when(has_list, -(pos - 1)).otherwise(F.lit(0)).cast("bigint").alias("_r1"),
-        F.when(has_list, -F.col("line_no")).otherwise(F.col("line_no")).cast("bigint").alias("_r2"),
-    )
-
-
 # ``date_trunc`` would pass through the session time zone, where an hour may be missing.
 HOUR = "landed_at - make_dt_interval(0, 0, minute(landed_at), extract(second from landed_at))"
 
