@@ -254,6 +254,11 @@ def _entries(index, only=None):
     return run
 
 
+def _alike_in_size(n: F.Column, m: F.Column, percent: int) -> F.Column:
+    """Whether sets of these sizes can be as similar as asked: the smaller one at best lies in the larger."""
+    return (100 * n >= percent * m) & (100 * m >= percent * n)
+
+
 def _similar(percent: int, size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -314,9 +319,10 @@ def similar_documents(docs: DataFrame, percent: int = 75, size: int = 5) -> Data
 
     # The text that shares most with others is the likeliest original of a group of edited copies.
     central = members.groupBy("node").agg(F.sum("size").alias("weight"))
-    weighed = members.select("entry", "node").join(central, "node")
-    centres = weighed.groupBy("entry").agg(F.max(F.struct("weight", "node")).alias("centre"))
-    first = weighed.join(centres, "entry").where("node != centre.node").groupBy("node", "centre").count().groupBy("node").agg(
+    weighed = members.select("entry", "node", "n").join(central, "node")
+    centres = weighed.groupBy("entry").agg(F.max(F.struct("weight", "node", "n")).alias("centre"))
+    first = weighed.join(centres, "entry").where(
+        (F.col("node") != F.col("centre.node")) & _alike_in_size(F.col("n"), F.col("centre.n"), percent)).groupBy("node", "centre").count().groupBy("node").agg(
         F.max(F.struct("count", "centre")).alias("best")).select(F.col("best.centre.node").alias("a"), F.col("node").alias("b"))
     links = _verified(first, compared, percent, size)
     joined = components(links)
@@ -327,7 +333,7 @@ def similar_documents(docs: DataFrame, percent: int = 75, size: int = 5) -> Data
     others = left.select("entry", F.col("node").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"),
                          *(F.col(p).alias(f"other_{p}") for p in parities))
     apart = sum((F.bit_count(F.col(p).bitwiseXOR(F.col(f"other_{p}"))) for p in parities), F.lit(0))
-    possible = apart * (100 + percent) <= (F.col("n") + F.col("m")) * (100 - percent)
+    possible = (apart * (100 + percent) <= (F.col("n") + F.col("m")) * (100 - percent)) & _alike_in_size(F.col("n"), F.col("m"), percent)
     pairs = left.join(others, (left["entry"] == others["entry"]) & (F.col("component") < F.col("other")) & possible).select(
         F.col("node").alias("a"), "b").distinct()
     links = links.union(_verified(pairs, compared, percent, size))
