@@ -17,9 +17,11 @@ the order. Sets that share an index entry are compared exactly.
 Equal sets are one node from the start. Within a large group of similar sets,
 each is first compared with one partner only; further pairs are compared where
 that left sets with a common entry in different components. So no group is
-expanded into all its pairs, and no link between components is lost. Parity sketches rule
-out most of those further pairs without reading the texts: they bound the
-difference of two sets from below.
+expanded into all its pairs, and no link between components is lost. Parity
+sketches rule out most pairs without reading the texts: they bound the
+difference of two sets from below. A short one of fixed size is tested within
+the join that forms the pairs, a longer one that grows with the set before the
+texts are fetched.
 """
 
 from __future__ import annotations
@@ -49,7 +51,7 @@ FILTER_HASHES = 4
 #: Words of 64 bits in a set's parity sketch. Two sketches differ in no more bits than their sets in shingles.
 PARITY = 8
 
-_PASSED = "entry long, node long, n long, text string" + "".join(f", parity{i} long" for i in range(PARITY))
+_PASSED = "entry long, node long, n long, text string, sketch binary" + "".join(f", parity{i} long" for i in range(PARITY))
 
 
 @dataclass(frozen=True)
@@ -129,14 +131,29 @@ def _parities(hashes: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(count, PARITY)
 
 
+def _sketches(hashes, rows, n: np.ndarray) -> pa.Array:
+    """Per set a parity sketch with two to four bits for each shingle, a power of two in all."""
+    bits = np.int64(1) << np.ceil(np.log2(np.maximum(2 * n, 64))).astype(np.int64)
+    starts = np.concatenate([[0], np.cumsum(bits)])
+    at = starts[rows] + (hashes & (bits[rows] - 1).astype(np.uint64)).astype(np.int64)
+    odd = np.packbits((np.bincount(at, minlength=starts[-1]) & 1).astype(np.uint8))
+    return pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer((starts // 8).astype(np.int32)), pa.py_buffer(odd)])
+
+
+def _least_difference(a: bytes, b: bytes) -> int:
+    """In how many shingles two sets differ at least, by their sketches; the longer one is folded to the shorter."""
+    a, b = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
+    return int(np.unpackbits(a ^ np.bitwise_xor.reduce(b.reshape(-1, len(a)), axis=0)).sum())
+
+
 class Index:
     """Index entries of text blocks."""
 
     def __init__(self, bands: dict[int, Band], frequent: np.ndarray, times: np.ndarray, percent: int, size: int) -> None:
         self.bands, self.frequent, self.times, self.percent, self.size = bands, frequent, times, percent, size
 
-    def entries(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Entries and their rows; per row the set's size, node and parity sketch."""
+    def entries(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+        """Entries and their rows; per row the set's size, node and parity sketches."""
         hashes, rows = block_shingle_sets(data, offsets, self.size)
         n = np.bincount(rows, minlength=len(offsets) - 1)
         sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes))])
@@ -152,7 +169,8 @@ class Index:
             if inside.any():
                 own = inside[rows]
                 found.append(self._of_band(band, hashes[own], rows[own], rarity[own], n))
-        return np.concatenate([x for x, _ in found]), np.concatenate([x for _, x in found]), n, nodes, _parities(hashes, rows, len(n))
+        return (np.concatenate([x for x, _ in found]), np.concatenate([x for _, x in found]), n, nodes,
+                _parities(hashes, rows, len(n)), _sketches(hashes, rows, n))
 
     def _of_band(self, band: Band, hashes, rows, rarity, n) -> tuple[np.ndarray, np.ndarray]:
         salt = mix(np.array([band.number + 1], dtype=np.uint64))
@@ -230,7 +248,7 @@ def _entries(index, only=None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in text_blocks(batch["text"]):
-                entries, rows, n, nodes, parities = index.value.entries(data, offsets)
+                entries, rows, n, nodes, parities, sketches = index.value.entries(data, offsets)
                 if only is None:
                     yield pa.RecordBatch.from_arrays([signed(entries), signed(nodes[rows])], ["entry", "node"])
                     continue
@@ -242,13 +260,13 @@ def _entries(index, only=None):
                     continue
                 texts = np.unique(rows)
                 texts = texts[np.unique(nodes[texts], return_index=True)[1]]
-                names = ["entry", "node", "n", "text", *(f"parity{i}" for i in range(PARITY))]
+                names = ["entry", "node", "n", "text", "sketch", *(f"parity{i}" for i in range(PARITY))]
                 yield pa.RecordBatch.from_arrays(
-                    [signed(entries), signed(nodes[rows]), pa.array(n[rows]), pa.nulls(len(rows), pa.string()),
+                    [signed(entries), signed(nodes[rows]), pa.array(n[rows]), pa.nulls(len(rows), pa.string()), pa.nulls(len(rows), pa.binary()),
                      *(pa.nulls(len(rows), pa.int64()) for _ in range(PARITY))], names)
                 yield pa.RecordBatch.from_arrays(
                     [pa.nulls(len(texts), pa.int64()), signed(nodes[texts]), pa.array(n[texts]),
-                     batch["text"].take(pa.array(texts + first)).cast(pa.string()),
+                     batch["text"].take(pa.array(texts + first)).cast(pa.string()), sketches.take(pa.array(texts)),
                      *(pa.array(np.ascontiguousarray(parities[texts, i])) for i in range(PARITY))], names)
 
     return run
@@ -275,10 +293,35 @@ def _similar(percent: int, size: int):
     return run
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, percent: int, size: int) -> DataFrame:
-    """The pairs whose sets are as similar as asked, compared exactly."""
-    both = pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b").join(
-        texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
+def _possible(percent: int):
+    """Drops pairs whose sketches differ more than similar sets can."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            most = most_differences(batch["n_a"].to_numpy(), batch["n_b"].to_numpy(), percent)
+            least = [_least_difference(a.as_py(), b.as_py()) for a, b in zip(batch["sketch_a"], batch["sketch_b"], strict=True)]
+            mask = pa.array(np.array(least, dtype=np.int64) <= most)
+            yield pa.RecordBatch.from_arrays([batch["a"].filter(mask), batch["b"].filter(mask)], ["a", "b"])
+
+    return run
+
+
+def _sides(pairs: DataFrame, of: DataFrame) -> DataFrame:
+    """``pairs`` with the columns of ``of`` for either node, ending in ``_a`` and ``_b``."""
+    for side in "ba":
+        pairs = pairs.join(of.select(F.col("node").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in of.columns if c != "node")), side)
+    return pairs
+
+
+def _verified(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, percent: int, size: int) -> DataFrame:
+    """The pairs whose sets are as similar as asked, compared exactly.
+
+    Only texts of pairs that their sketches leave possible are fetched; ``texts`` may repeat a node.
+    """
+    pairs = staged(_sides(pairs, sketches).select("a", "b", "n_a", "n_b", "sketch_a", "sketch_b").mapInArrow(
+        _possible(percent), "a long, b long"), "possible")
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    both = _sides(pairs, texts.join(asked, "node", "left_semi").dropDuplicates(["node"]))
     return staged(both.select("a", "b", "text_a", "text_b").mapInArrow(_similar(percent, size), "a long, b long"), "similar")
 
 
@@ -313,9 +356,10 @@ def similar_documents(docs: DataFrame, percent: int = 75, size: int = 5) -> Data
     members = passed.where("entry is not null").select("entry", "node", "n").distinct().join(shared, "entry")
     crowded = members.groupBy("entry").agg(F.count("*").alias("size"))
     members = staged(members.join(crowded, "entry"), "members")
-    texts_once = passed.where("text is not null").dropDuplicates(["node"])
-    compared = texts_once.select("node", "text")
+    compared = passed.where("text is not null").select("node", "text")
     parities = [f"parity{i}" for i in range(PARITY)]
+    sketches = passed.where("sketch is not null").select("node", "n", "sketch", *parities).dropDuplicates(["node"])
+    whole_sketches = sketches.select("node", "n", "sketch")
 
     # The text that shares most with others is the likeliest original of a group of edited copies.
     central = members.groupBy("node").agg(F.sum("size").alias("weight"))
@@ -324,19 +368,19 @@ def similar_documents(docs: DataFrame, percent: int = 75, size: int = 5) -> Data
     first = weighed.join(centres, "entry").where(
         (F.col("node") != F.col("centre.node")) & _alike_in_size(F.col("n"), F.col("centre.n"), percent)).groupBy("node", "centre").count().groupBy("node").agg(
         F.max(F.struct("count", "centre")).alias("best")).select(F.col("best.centre.node").alias("a"), F.col("node").alias("b"))
-    links = _verified(first, compared, percent, size)
+    links = _verified(first, whole_sketches, compared, percent, size)
     joined = components(links)
 
     labelled = staged(members.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")).drop("size"), "labelled")
     split = labelled.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("entry")
-    left = labelled.join(split, "entry").join(texts_once.select("node", *parities), "node")
+    left = labelled.join(split, "entry").join(sketches.select("node", *parities), "node")
     others = left.select("entry", F.col("node").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"),
                          *(F.col(p).alias(f"other_{p}") for p in parities))
     apart = sum((F.bit_count(F.col(p).bitwiseXOR(F.col(f"other_{p}"))) for p in parities), F.lit(0))
     possible = (apart * (100 + percent) <= (F.col("n") + F.col("m")) * (100 - percent)) & _alike_in_size(F.col("n"), F.col("m"), percent)
     pairs = left.join(others, (left["entry"] == others["entry"]) & (F.col("component") < F.col("other")) & possible).select(
         F.col("node").alias("a"), "b").distinct()
-    links = links.union(_verified(pairs, compared, percent, size))
+    links = links.union(_verified(pairs, whole_sketches, compared, percent, size))
 
     groups = components(links)
     whole = sets.join(groups, "node", "left").withColumn(
