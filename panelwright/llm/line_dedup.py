@@ -1,13 +1,16 @@
 """Removes passages that repeat earlier text, line by line.
 
 A line ends at a line break or, within a paragraph, at the end of a sentence.
-Every run of lines with at least ``GRAM_WORDS`` words has a hash; of each
-stretch of ``min_words`` words the run with the smallest hash is its
-fingerprint (winnowing). Two texts that share a stretch of ``min_words`` words
-or more in whole lines therefore share a fingerprint. Each occurrence of a
-fingerprint is matched with the first one in the corpus, the match is extended
-line by line both ways, and if it has ``min_words`` words the later occurrence
-is deleted.
+A passage is a run of whole lines with ``min_words`` words or more that has
+fewer without its first or without its last line. Any longer repeat consists of
+such passages, so a line is deleted exactly if a passage around it occurs
+earlier.
+
+Most text repeats nothing, and its passages are never listed: every run of
+lines with at least ``GRAM_WORDS`` words has a hash, and of each stretch of
+``min_words`` words the run with the smallest hash is its fingerprint
+(winnowing). Equal passages share a fingerprint, so only passages around
+fingerprints that occur more than once are compared.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.llm.staging import staged
-from panelwright.llm.words import mix, signed, span_hashes, text_blocks, word_spans
+from panelwright.llm.words import run_hashes, signed, span_hashes, text_blocks, word_spans
 
 GRAM_WORDS = 20
 
@@ -55,23 +58,22 @@ def _fingerprints(lines: Lines, row: int, min_words: int) -> np.ndarray:
         return np.zeros((0, 2), dtype=np.uint64)
     ends = np.searchsorted(words, words[:-1] + GRAM_WORDS)
     ends = ends[ends < len(words)]
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(lines.hashes[first:last]))])
-    steps = np.arange(1, len(words), dtype=np.uint64)
-    tilted = np.concatenate([[np.uint64(0)], np.cumsum(mix(lines.hashes[first:last]) * steps)])
-    starts = np.arange(len(ends))
-    total = sums[ends] - sums[starts]
-    grams = mix(total + mix(tilted[ends] - tilted[starts] - total * starts.astype(np.uint64)))
+    grams = run_hashes(lines.hashes[first:last], np.arange(len(ends)), ends)
     # A window begins at a line and holds the runs that end within min_words words.
     window = np.searchsorted(words, words[:-1] + min_words)
     window = window[window < len(words)]
     beyond = np.maximum(np.searchsorted(ends, window, side="right"), np.arange(len(window)) + 1)
-    chosen, last = [], -1
+    chosen, last, again = [], -1, False
     for at, end in enumerate(beyond.tolist()):
         lowest = end - 1 - int(grams[at:end][::-1].argmin())
-        # Among equal runs the one chosen before stays, so that repetitive text has no more fingerprints than other text.
+        # Among equal runs the one chosen before stays, so that repetitive text has few fingerprints. One more
+        # of them shows that the text may repeat itself.
         if last < at or grams[lowest] != grams[last]:
-            last = lowest
+            last, again = lowest, False
             chosen.append(last)
+        elif lowest != last and not again:
+            again = True
+            chosen.append(lowest)
     return np.column_stack([np.array(chosen, dtype=np.uint64), grams[chosen]])
 
 
@@ -100,32 +102,51 @@ def _line_rows(min_words: int):
     return run
 
 
-def _extended(min_words: int):
-    """Extends each match (line, shift) both ways; keeps runs with enough words."""
+def _passages(min_words: int):
+    """The passages (hash, begin, end) of each text that hold one of its given lines."""
+
+    def table(found: list[np.ndarray]) -> pa.RecordBatch:
+        passages = np.concatenate(found)
+        return pa.RecordBatch.from_arrays([pa.array(passages[:, i]) for i in range(4)], ["passage", "doc_id", "begin", "end"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for doc, shift, lines, own, source, words in zip(
-                    *(batch[c].to_pylist() for c in ("doc_id", "shift", "lines", "hashes", "source", "words")), strict=True):
-                own, source = np.frombuffer(own, np.uint64), np.frombuffer(source, np.uint64)
-                low, high = max(0, shift), min(len(own), len(source) + shift)
-                differs = np.flatnonzero(own[low:high] != source[low - shift:high - shift]) + low
-                total = np.concatenate([[0], np.cumsum(np.frombuffer(words, np.uint32))])
-                for at in lines:
-                    i = int(np.searchsorted(differs, at))
-                    begin = int(differs[i - 1]) + 1 if i else low
-                    end = int(differs[i]) if i < len(differs) else high
-                    if begin <= at < end and total[end] - total[begin] >= min_words:
-                        out.append((doc, begin, end))
-            columns = list(zip(*set(out), strict=True)) or [[]] * 3
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "begin", "end"])
+            found, n = [np.zeros((0, 4), dtype=np.int64)], 0
+            for row, doc in enumerate(batch["doc_id"].to_pylist()):
+                hashes = np.frombuffer(batch["hashes"][row].as_py(), np.uint64)
+                words = np.concatenate([[0], np.cumsum(np.frombuffer(batch["words"][row].as_py(), np.uint32), dtype=np.int64)])
+                at = np.arange(len(words))
+                ends = np.searchsorted(words, words + min_words)
+                begins = np.searchsorted(words, words - min_words, side="right") - 1
+                last = begins >= 0
+                last &= ends[begins] != at
+                spans = np.concatenate([np.column_stack([at, ends])[ends < len(words)], np.column_stack([begins, at])[last]])
+                given = np.zeros(len(words), dtype=np.int64)
+                given[batch["lines"][row].values.to_numpy() + 1] = 1
+                given = np.cumsum(given)
+                begin, end = spans[given[spans[:, 1]] > given[spans[:, 0]]].T
+                found.append(np.column_stack([run_hashes(hashes, begin, end).view(np.int64), np.full(len(begin), doc), begin, end]))
+                n += len(begin)
+                if n >= 100_000:
+                    yield table(found)
+                    found, n = found[:1], 0
+            yield table(found)
 
     return run
 
 
+def _repeated(rows: DataFrame, key: str, line: str) -> DataFrame:
+    """The keys that occur at more than one place, with the first place (``source_id``, ``source_line``).
+
+    They are staged because Spark splits the rows of a frequent key only in joins of plain tables.
+    """
+    place = F.struct("doc_id", line)
+    return staged(rows.groupBy(key).agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").select(
+        key, F.col("first.doc_id").alias("source_id"), F.col(f"first.{line}").alias("source_line")), f"repeated-{key}")
+
+
 def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """Runs of lines (``doc_id``, ``begin``, ``end``) that repeat earlier text.
+    """Runs of lines (``doc_id``, ``begin``, ``end``) that repeat earlier text; they may overlap.
 
     Earlier means a smaller ``doc_id``, or a line further up in the same text.
     Rows without ``doc_id`` or text have no runs.
@@ -135,30 +156,26 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     rows = staged(texts.mapInArrow(
         _line_rows(min_words), "doc_id long, line long, fingerprint long, hashes binary, words binary"), "lines")
     marks = rows.where("line is not null").select("fingerprint", "doc_id", "line")
-    first = marks.groupBy("fingerprint").agg(
-        F.min(F.struct("doc_id", "line")).alias("first"), F.max(F.struct("doc_id", "line")).alias("last")).where("first != last").select(
-        "fingerprint", F.col("first.doc_id").alias("source_id"), F.col("first.line").alias("source_line"))
-    matches = marks.join(first, "fingerprint").where("doc_id != source_id or line != source_line").groupBy(
-        "doc_id", "source_id", (F.col("line") - F.col("source_line")).alias("shift")).agg(F.collect_set("line").alias("lines"))
+    shared = marks.join(_repeated(marks, "fingerprint", "line"), "fingerprint").groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
     lines = rows.where("hashes is not null").select("doc_id", "hashes", "words").dropDuplicates(["doc_id"])
-    sources = lines.select(F.col("doc_id").alias("source_id"), F.col("hashes").alias("source"))
-    return matches.join(lines, "doc_id").join(sources, "source_id").select(
-        "doc_id", "shift", "lines", "hashes", "source", "words").mapInArrow(
-        _extended(min_words), "doc_id long, begin long, end long").distinct()
+    passages = staged(shared.join(lines, "doc_id").select("doc_id", "lines", "hashes", "words").mapInArrow(
+        _passages(min_words), "passage long, doc_id long, begin long, end long"), "passages")
+    return passages.join(_repeated(passages, "passage", "begin"), "passage").where(
+        "doc_id != source_id or begin != source_line").select("doc_id", "begin", "end")
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, removed = batch["text"].to_pylist(), np.zeros(batch.num_rows, dtype=np.int64)
-        runs = batch["runs"].to_pylist()
-        for row, own in enumerate(runs):
-            if not own or texts[row] is None:
+        runs = batch["runs"]
+        for row in np.flatnonzero(runs.is_valid().to_numpy(zero_copy_only=False)).tolist():
+            if texts[row] is None:
                 continue
             data = np.frombuffer(texts[row].encode(), dtype=np.uint8)
             lines = Lines(data, np.array([0, len(data)]))
-            gone = np.zeros(len(lines.words), dtype=bool)
-            for run in own:
-                gone[run["begin"]:run["end"]] = True
+            own, n = runs[row].values, len(lines.words) + 1
+            opened, closed = (np.bincount(own.field(x).to_numpy(), minlength=n) for x in ("begin", "end"))
+            gone = np.cumsum(opened - closed)[:-1] > 0
             removed[row] = lines.words[gone].sum()
             texts[row] = data[~np.repeat(gone, np.diff(lines.bounds))].tobytes().decode()
         columns = [pa.array(texts, pa.string()) if c == "text" else batch[c] for c in batch.schema.names if c != "runs"]

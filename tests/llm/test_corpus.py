@@ -2,6 +2,7 @@
 
 import math
 import os
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -122,6 +123,40 @@ def test_repeated_passage_goes_and_the_rest_stays(spark, no_docs):
     assert line_dedup.without_repeated_lines(no_docs).count() == 0
 
 
+def _without_repeats(rows, min_words=50):
+    """Every run of whole lines that holds enough words and occurs earlier goes. Lines end at line breaks."""
+    lines, seen, kept = {i: t.splitlines(keepends=True) for i, t in rows}, set(), {}
+    for i in sorted(lines):
+        own, gone = lines[i], set()
+        for begin in range(len(own)):
+            for end in range(begin + 1, len(own) + 1):
+                if len(" ".join(own[begin:end]).split()) >= min_words:
+                    run = tuple(own[begin:end])
+                    if run in seen:
+                        gone.update(range(begin, end))
+                    seen.add(run)
+        kept[i] = "".join(x for k, x in enumerate(own) if k not in gone)
+    return kept
+
+
+def test_repeats_are_found_wherever_they_first_occur(spark):
+    rng = random.Random(11)
+    line = lambda n: " ".join(f"v{rng.randrange(10 ** 6)}" for _ in range(n)) + "\n"
+    common, blocks = [line(24) for _ in range(3)], [[line(rng.randint(3, 24)) for _ in range(8)] for _ in range(6)]
+    rows = [(i, line(9) + x + line(9)) for i, x in enumerate(common)]
+    for i in range(3, 60):
+        own = [line(12)]
+        for _ in range(rng.randint(1, 4)):
+            block = list(rng.choice(blocks))
+            block.insert(rng.randrange(8), rng.choice(common))
+            block[rng.randrange(9)] = rng.choice([line(5), "\n", rng.choice(common)])
+            own += block
+        rows.append((i, "".join(own)))
+    rows += [(60, line(10) * 6), (61, "".join([line(49), "end\n"]) * 2)]
+    got = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == _without_repeats(rows)
+
+
 def test_leaks_equal_brute_force(spark, docs, no_docs, texts):
     source = dict(texts)
     items = [(i, " ".join(source[i].split()[3:40])) for i in (0, 5, 8, 20)] + [(90, None), (91, ""), (92, "two words"), (None, "x"), (93, "nowhere at all to be found here")]
