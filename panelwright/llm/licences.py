@@ -1,12 +1,16 @@
 """Recognises licences by their sentences, in SQL functions only.
 
-Every sentence of a text is normalised and looked up among known licence
-sentences; the identifiers found, in order, are matched against rules, each an
-ordered list of sentences that together state one licence.
+One regular expression finds the known licence sentences of a text. A sentence
+begins at the start of a line or after another sentence, ends likewise, and may
+run over line breaks and blank lines of any kind. The identifiers found, in
+order, are matched against rules, each an ordered list of sentences that
+together state one licence.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,20 +44,24 @@ RULES = [
 ]
 
 
-def _plain(text: str) -> str:
-    return " ".join("".join(c if c.isascii() and c.isalnum() else " " for c in text.lower()).split())
+def _pattern(sentence: str) -> str:
+    """A sentence as a regular expression over lower-case text: its words, with anything but words between them."""
+    return "[^a-z0-9]+".join(re.findall("[a-z0-9]+", sentence.lower()))
 
 
 def _sentence_ids(rules: list[tuple[str, list[str]]]) -> dict[str, int]:
-    return {s: i for i, s in enumerate(dict.fromkeys(_plain(x) for _, sentences in rules for x in sentences))}
+    return {s: i for i, s in enumerate(dict.fromkeys(_pattern(x) for _, sentences in rules for x in sentences))}
 
 
-def _found(text: Column, boundary: str, known: dict[str, int]) -> Column:
-    """Identifiers of the known sentences between boundaries, in order."""
-    plain = F.trim(F.regexp_replace(F.regexp_replace(F.lower(text), boundary, "\x00"), "[^a-z0-9\x00]+", " "))
-    sentences = F.filter(F.transform(F.split(plain, "\x00"), lambda s: F.trim(s)), lambda s: s.isin(list(known)))
-    ids = F.create_map(*(F.lit(x) for pair in known.items() for x in pair))
-    return F.coalesce(F.transform(sentences, lambda s: ids[s]), F.array().cast("array<int>"))
+def _found(text: Column, known: dict[str, int]) -> Column:
+    """Identifiers of the known sentences, in order."""
+    any_known = "|".join(sorted(known, key=len, reverse=True))
+    # What precedes a sentence on its line may hold signs, such as those of a comment, but no further start of a sentence.
+    sentence = rf"(?:^|[\r\n]|[.!?]\s)(?:(?![.!?]\s)[^a-z0-9\r\n])*+({any_known})(?=[^a-z0-9]*?(?:[\r\n]|[.!?]\s|$))"
+    return F.coalesce(
+        F.transform(F.regexp_extract_all(F.lower(text), F.lit(sentence), F.lit(1)),
+                    lambda s: F.coalesce(*(F.when(s.rlike(f"^{pattern}$"), F.lit(i)) for pattern, i in known.items()))),
+        F.array().cast("array<int>"))
 
 
 def licence_scan(docs: DataFrame, rules: list[tuple[str, list[str]]] = RULES) -> DataFrame:
@@ -61,16 +69,12 @@ def licence_scan(docs: DataFrame, rules: list[tuple[str, list[str]]] = RULES) ->
 
     Returns for every row ``doc_id``, ``sentence_ids`` (known licence sentences
     in order) and ``licences`` (sorted names of the rules matched; empty for
-    null and empty texts). Sentences may run over line breaks or fill a line
-    each; both readings are tried. Other columns are ignored.
+    null and empty texts). Other columns are ignored.
     """
     known = _sentence_ids(rules)
-    lines = _found(F.col("text"), r"[.!?](?=\s|$)|[\r\n]+", known)
-    running = _found(F.col("text"), r"[.!?](?=\s|$)|[\r\n]\s*[\r\n]", known)
-    read = docs.select("doc_id", lines.alias("lines"), running.alias("running")).select(
-        "doc_id", F.when(F.size("lines") >= F.size("running"), F.col("lines")).otherwise(F.col("running")).alias("sentence_ids"))
+    read = docs.select("doc_id", _found(F.col("text"), known).alias("sentence_ids"))
     row = F.concat(F.lit(","), F.array_join(F.transform("sentence_ids", lambda i: i.cast("string")), ","), F.lit(","))
     matched = F.array(*(
-        F.when(row.contains("," + ",".join(str(known[_plain(s)]) for s in sentences) + ","), F.lit(name))
+        F.when(row.contains("," + ",".join(str(known[_pattern(s)]) for s in sentences) + ","), F.lit(name))
         for name, sentences in rules))
     return read.select("doc_id", "sentence_ids", F.array_sort(F.array_distinct(F.array_compact(matched))).alias("licences"))

@@ -215,6 +215,18 @@ def test_licences(spark):
     assert got == {1: ["Apache-2.0"], 2: ["all-rights-reserved"], 3: [], 4: [], 5: ["BSD-2-Clause"], 6: [], 7: []}
 
 
+def test_licences_in_any_layout(spark):
+    notice = dict(licences.RULES)["GPL-2.0-or-later"][0]
+    wrapped = "\n".join(re.findall(r".{1,60}(?: |$)", notice))
+    mit = licences.RULES[4][1][0].replace("conditions: ", "conditions:\n\n")
+    rows = [(1, f"Copyright\n\n{mit}\n\nTHE SOFTWARE IS PROVIDED"), (2, f"Title\n\n{wrapped}\n".replace("\n", "\r\n")),
+            (3, f"{wrapped}\nAll rights reserved\nSomebody"), (4, "/*\n * Somebody\n *\n * " + wrapped.replace("\n", "\n * ") + "\n */"),
+            (5, f"All rights reserved\n{wrapped}"), (6, "Not all rights reserved. All rights reserved by us."), (7, ". \n" * 100_000)]
+    got = {r.doc_id: r.licences for r in licences.licence_scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    gpl = ["GPL-2.0-or-later"]
+    assert got == {1: ["MIT"], 2: gpl, 3: [*gpl, "all-rights-reserved"], 4: gpl, 5: [*gpl, "all-rights-reserved"], 6: [], 7: []}
+
+
 def test_jobs_read_whole_tables(spark, small):
     from panelwright.llm import jobs
 
