@@ -227,6 +227,17 @@ def test_licences_in_any_layout(spark):
     assert got == {1: ["MIT"], 2: gpl, 3: [*gpl, "all-rights-reserved"], 4: gpl, 5: [*gpl, "all-rights-reserved"], 6: [], 7: []}
 
 
+def test_every_licence_has_its_own_name(spark):
+    rows = [(i, "\n\n".join(f"{k}. {x}" for k, x in enumerate(sentences, 1)).replace("<owner>", "Some Company Inc."))
+            for i, (_, sentences) in enumerate(licences.RULES)]
+    both = dict(licences.RULES)
+    rows.append((900, "\n".join([*both["BSD-3-Clause"], "Another part:", *both["BSD-2-Clause"]])))
+    rows.append((901, "\n".join(both["BSD-3-Clause"] * 2)))
+    got = {r.doc_id: r.licences for r in licences.licence_scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: [name] for i, (name, _) in enumerate(licences.RULES)} | {900: ["BSD-2-Clause", "BSD-3-Clause"], 901: ["BSD-3-Clause"]}
+    assert {"BSD-3-Clause", "LGPL-2.1-or-later", "LGPL-3.0-or-later", "AGPL-3.0-or-later", "MPL-2.0", "ISC", "CC0-1.0", "Unlicense"} <= set(both)
+
+
 def test_jobs_read_whole_tables(spark, small):
     from panelwright.llm import jobs
 
