@@ -4,12 +4,14 @@ Byte-level BPE never merges across the end of a run of non-space characters,
 nor from an ASCII letter to ASCII punctuation. Texts are therefore cut there,
 and each distinct piece is encoded once and looked up afterwards: corpora
 repeat most of their words, so this takes a fraction of the time and returns
-the same ids. Texts with white space beyond ASCII are encoded as a whole.
+the same ids. Texts with white space beyond ASCII or with the name of an added
+token, such as an end mark, are encoded as a whole.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from functools import cache
 
@@ -37,7 +39,7 @@ def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
 class TokenEncoder:
     """Encodes text columns with one tokenizer file, remembering the pieces it has met.
 
-    Special tokens' names in a text are ordinary text.
+    The ids are those of the tokenizer's plain call: the name of an added token in a text gives that token.
     """
 
     def __init__(self, path: str) -> None:
@@ -45,7 +47,8 @@ class TokenEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        names = [re.escape(x.content) for x in self._tokenizer.get_added_tokens_decoder().values()]
+        self._whole = "|".join([_WIDE_SPACE, *names])
         self._known: dict[str, bytes] = {}
 
     def _encode(self, pieces: list[str]) -> list[bytes]:
@@ -82,7 +85,7 @@ class TokenEncoder:
 
     def encode(self, texts: pa.Array):
         """Yields the ids of each text in order (null: no ids)."""
-        wide = pc.fill_null(pc.match_substring_regex(texts, _WIDE_SPACE), False).to_numpy(zero_copy_only=False)
+        whole = pc.fill_null(pc.match_substring_regex(texts, self._whole), False).to_numpy(zero_copy_only=False)
         for first, data, offsets in text_blocks(texts):
             n = len(offsets) - 1
             if not len(data):
@@ -90,7 +93,7 @@ class TokenEncoder:
                 continue
             ids, own = self._block(data, offsets)
             for i in range(n):
-                if wide[first + i]:
+                if whole[first + i]:
                     yield np.frombuffer(self._encode([bytes(data[offsets[i]:offsets[i + 1]]).decode()])[0], np.uint32)
                 else:
                     yield ids[own[i]:own[i + 1]]

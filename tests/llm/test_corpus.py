@@ -8,11 +8,12 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from panelwright.llm import (
     benchmark_leaks, id_files, language, licences, line_dedup, lm_scores, packing, shingle_join, toxicity, vector_dups)
-from panelwright.llm.tokens import tokenizer_path
+from panelwright.llm.tokens import TokenEncoder, tokenizer_path
 
 
 def words(text):
@@ -32,6 +33,16 @@ def ids(texts):
     return {i: x.ids for (i, _), x in zip(texts, encoded, strict=True)}
 
 
+def test_names_of_added_tokens_in_texts():
+    from tokenizers import Tokenizer
+
+    # Made-up texts that hold the name of the tokenizer's end mark.
+    texts = ["one <|endoftext|> two", "plain words", "<|endoftext|>", "a<|endoftext|>b <|endoftext", None]
+    plain = Tokenizer.from_file(tokenizer_path())
+    got = [x.tolist() for x in TokenEncoder(tokenizer_path()).encode(pa.array(texts))]
+    assert got == [plain.encode(x or "", add_special_tokens=False).ids for x in texts] and len(got[0]) == 4
+
+
 def test_packing_places_every_token_once(docs, no_docs, ids):
     rows = packing.pack_documents(docs, tokenizer_path(), capacity=256, end_id=2, with_ids=True).collect()
     pieces, places = defaultdict(list), defaultdict(list)
