@@ -6,7 +6,8 @@ the partition's item size: a window that holds an item resembles it well enough
 for MinHash. One pass computes the minima of the smallest windows, larger ones
 combine them. Windows that share a minimum with an item make the document a
 candidate, and the exact share of the item's shingles found anywhere in the
-document decides.
+document decides. Items of very few shingles resemble no window well enough;
+any document with one of their shingles is a candidate.
 
 Documents send on only what passes two filters of fixed size, built from the
 items' minima and shingles; all joins run on these few rows.
@@ -29,6 +30,10 @@ MINIMA = 64
 FILTER_BITS = 26
 #: Items of up to this many shingles share the smallest windows.
 SMALLEST = 8
+#: Items of up to this many distinct shingles are looked up by the shingles themselves.
+FEW = 3
+#: Stands for a level in the keys of such shingles; no text is long enough to reach it.
+_FEW_LEVEL = 63
 
 _FACTORS = mix(np.arange(1, MINIMA + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -44,7 +49,7 @@ def _keys(minima: np.ndarray, level: int, which: int) -> np.ndarray:
 
 
 def _item_rows(size: int):
-    """Per item its distinct shingles (kind 0) and its minima's keys (kind 1)."""
+    """Per item its distinct shingles (kind 0) and the keys of its minima, or of its few shingles (kind 1)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -54,7 +59,8 @@ def _item_rows(size: int):
                     if not len(shingles):
                         continue
                     level = max(0, int(own[row + 1] - own[row] - 1).bit_length() - 3)
-                    keys = np.concatenate([_keys((shingles * a).min(keepdims=True), level, k) for k, a in enumerate(_FACTORS)])
+                    keys = _keys(shingles, _FEW_LEVEL, 0) if len(shingles) <= FEW else np.concatenate(
+                        [_keys((shingles * a).min(keepdims=True), level, k) for k, a in enumerate(_FACTORS)])
                     n = len(shingles) + len(keys)
                     item = batch["item_id"][first + row].as_py()
                     yield pa.RecordBatch.from_arrays(
@@ -106,21 +112,25 @@ def _window_keys(hashes: np.ndarray, own: np.ndarray, levels: list[int], bits: n
 
 
 def _document_rows(size: int, levels: list[int], filters):
-    """For documents with a minimum that an item may have: those keys (kind 1) and all shingles that an item may have (kind 0)."""
+    """For documents with a key that an item may have: those keys (kind 1) and all shingles that an item may have (kind 0)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingle_bits, key_bits = filters.value
         for batch in batches:
             for first, hashes, own in _ordered(batch["text"], size):
                 keys, rows = _window_keys(hashes, own, levels, key_bits)
+                of = np.repeat(np.arange(len(own) - 1), np.diff(own))
+                known = np.flatnonzero(_passes(shingle_bits, hashes))
+                single = _keys(hashes[known], _FEW_LEVEL, 0)
+                few = _passes(key_bits, single)
+                keys, rows = np.concatenate([keys, single[few]]), np.concatenate([rows, of[known[few]]])
                 hit = np.zeros(len(own) - 1, dtype=bool)
                 hit[rows] = True
-                of = np.repeat(np.arange(len(own) - 1), np.diff(own))
-                kept = hit[of] & _passes(shingle_bits, hashes)
+                kept = known[hit[of[known]]]
                 at = np.concatenate([rows, of[kept]])
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].take(pa.array(at + first)), signed(np.concatenate([keys, hashes[kept]])),
-                     pa.array(np.repeat(np.array([1, 0], np.int32), [len(rows), int(kept.sum())]))], ["doc_id", "hash", "kind"])
+                     pa.array(np.repeat(np.array([1, 0], np.int32), [len(rows), len(kept)]))], ["doc_id", "hash", "kind"])
 
     return run
 

@@ -179,6 +179,15 @@ def test_leaks_equal_brute_force(spark, docs, no_docs, texts):
     assert benchmark_leaks.benchmark_leaks(no_docs, benchmark).count() == 0
 
 
+def test_leaks_of_very_short_items(spark):
+    rng = random.Random(4)
+    some = lambda n: " ".join(f"v{rng.randrange(10 ** 6)}" for _ in range(n))
+    items = [(i, some(5)) for i in range(1000)]
+    docs = spark.createDataFrame([(i, f"{x} {some(30)}") for i, x in items], "doc_id long, text string")
+    found = benchmark_leaks.benchmark_leaks(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert found.where("doc_id = item_id").count() == found.count() == len(items)
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     base = rng.standard_normal((60, 32))
