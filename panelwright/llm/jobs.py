@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from panelwright.llm import (
     benchmark_leaks,
+    collocations,
     id_files,
     language,
     licences,
@@ -20,6 +21,7 @@ from panelwright.llm import (
     shingle_join,
     toxicity,
     vector_dups,
+    warc,
 )
 from panelwright.llm.tokens import tokenizer_path
 from panelwright.session import fresh_dir
@@ -89,3 +91,17 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     classifier = toxicity.train(documents, labels.where(~held_out))
     return toxicity.toxicity_scores(documents, classifier).select(
         "doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all pages as WARC files, equal payloads once, and returns what reading them back gives."""
+    out = fresh_dir(spark, "pages-warc")
+    warc.write_warc(table(spark, folder, "pages").select("page_id", "url", F.col("html").alias("payload")), out)
+    page = "CAST(nullif(substring_index({}, ':', -1), '') AS BIGINT)"
+    return warc.read_warc(spark, out).select(
+        F.expr(page.format("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.expr(page.format("refers_to")).alias("refers_to"))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's phrases whose words occur together far more often than by chance."""
+    return collocations.collocations(table(spark, folder, "documents"))
