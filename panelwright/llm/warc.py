@@ -98,23 +98,40 @@ def _candidates(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]
     step = len(VERSION)
     placed = sizes.withColumn("at", F.coalesce(F.sum(F.col("size") + step).over(before), F.lit(0)) - step).select(
         "file", "row", "at", (F.col("at") + step + F.col("length")).alias("next"))
-    return pieces, staged(placed, "candidates")
+    return pieces, placed
 
 
 def _on_chain(candidates: DataFrame) -> DataFrame:
-    """The candidates (``file``, ``at``) that the chain of records from each file's start passes through."""
-    links = candidates.select("file", "at", "next", (F.col("at") == 0).alias("reached"))
+    """The candidates (``file``, ``at``, ``row``), with whether the chain of records from their file's start passes them (``chained``).
+
+    Most records are followed by the next candidate. Such rows of candidates
+    count as one link, from where the chain enters them to their last one
+    (``stop``), so only links that skip candidates take part in the jumping.
+    """
+    along = Window.partitionBy("file").orderBy("at")
+    ahead = Window.partitionBy("file").orderBy(F.desc("at"))
+    rows = staged(candidates.withColumn("straight", F.coalesce(F.col("next") == F.lead("at").over(along), F.lit(False))).withColumn(
+        "stop", F.last(F.when(~F.col("straight"), F.col("at")), ignorenulls=True).over(ahead)), "rows")
+    entries = rows.select("file", F.col("at").alias("next"), F.col("stop").alias("to"))
+    start = rows.where("at = 0").select("file", F.col("at").alias("entry"), "stop")
+    skips = rows.where("at = stop").select("file", "at", "next").join(entries, ["file", "next"], "left").select(
+        "file", "at", F.col("next").alias("entry"), F.col("to"))
+    links = skips.join(start.select("file", F.col("stop").alias("at"), F.lit(True).alias("first")), ["file", "at"], "left").select(
+        "file", "at", "entry", "to", F.col("to").alias("stop"), F.coalesce("first", F.lit(False)).alias("reached"))
     count = -1
     while True:
         links = staged(links, "links")
         reached = links.where("reached").count()
         if reached == count:
-            return links.where("reached").select("file", "at")
+            break
         count = reached
-        hit = links.where("reached and next IS NOT NULL").select("file", F.col("next").alias("at"), F.lit(True).alias("hit")).distinct()
-        beyond = links.select("file", F.col("at").alias("next"), F.col("next").alias("beyond"))
-        links = links.join(hit, ["file", "at"], "left").join(beyond, ["file", "next"], "left").select(
-            "file", "at", F.col("beyond").alias("next"), (F.col("reached") | F.coalesce("hit", F.lit(False))).alias("reached"))
+        hit = links.where("reached AND to IS NOT NULL").select("file", F.col("to").alias("at"), F.lit(True).alias("hit")).distinct()
+        beyond = links.select("file", F.col("at").alias("to"), F.col("to").alias("beyond"))
+        links = links.join(hit, ["file", "at"], "left").join(beyond, ["file", "to"], "left").select(
+            "file", "at", "entry", F.col("beyond").alias("to"), "stop", (F.col("reached") | F.coalesce("hit", F.lit(False))).alias("reached"))
+    passed = start.union(links.where("reached AND stop IS NOT NULL").select("file", "entry", "stop"))
+    return rows.drop("stop").join(passed.withColumnRenamed("entry", "at"), ["file", "at"], "left").select(
+        "file", "at", "row", F.coalesce(F.last("stop", ignorenulls=True).over(along) >= F.col("at"), F.lit(False)).alias("chained"))
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,11 +143,10 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     they are the ones that its headers state, and ``payload`` is null.
     """
     pieces, candidates = _candidates(spark, folder)
-    chain = _on_chain(candidates).withColumn("chained", F.lit(True))
     along = Window.partitionBy("file").orderBy("at")
-    owned = candidates.join(chain, ["file", "at"], "left").withColumn("begins", F.coalesce("chained", F.lit(False))).select(
-        "row", F.last(F.when(F.col("begins"), F.col("row")), ignorenulls=True).over(along).alias("owner"),
-        (F.col("begins") & F.lead("begins", 1, True).over(along)).alias("whole"))
+    owned = _on_chain(candidates).select(
+        "row", F.last(F.when(F.col("chained"), F.col("row")), ignorenulls=True).over(along).alias("owner"),
+        (F.col("chained") & F.lead("chained", 1, True).over(along)).alias("whole"))
     # Few records hold the opening text of others: only their pieces are brought together.
     torn = staged(owned.where("NOT whole").select("row", "owner"), "torn")
     whole = pieces.join(torn, "row", "left_anti").select("value")
