@@ -21,7 +21,7 @@ from panelwright.operators import resolve as R
 from panelwright.plans import statements
 from panelwright.plans.build import PanelPlan, build_panel
 from panelwright.plans.outputs import RunFolder, read_csv
-from panelwright.plans.pipeline import WIDE_SCHEMA, run_panel
+from panelwright.plans.pipeline import SERIES_COLUMNS, WIDE_SCHEMA, run_panel, spec_outputs
 from panelwright.session import fresh_dir, shared_dir
 from panelwright.sources import responses as S
 from panelwright.sources.tables import read_inputs
@@ -98,8 +98,15 @@ def fetch_series(spark, folder):
 
 def spec_series(spark, folder):
     """Each spec's long series: per country and year the value of the newest
-    response having it."""
-    return _plan(spark, folder).spec_series
+    response having it; also written as one CSV per spec under its output name."""
+    p = _plan(spark, folder)
+    run = RunFolder.begin(spark, f"{shared_dir(spark)}/outputs/spec_series", "run")
+    run.write_parquet("_stage/series", p.spec_series)
+    series = run.read_parquet("_stage/series")
+    run.write_csv_split({i: f"series/{name}" for i, name in spec_outputs(p.inputs.specs)},
+                        series.select("spec_id", *SERIES_COLUMNS), "spec_id", ("country", "year"))
+    run.publish()
+    return series
 
 
 def clean_series_sql(spark, folder):

@@ -142,8 +142,15 @@ def upsert_master(table: LatestTable, fetch_series: DataFrame) -> bool:
     """Merge per-response series rows into an updatable master table: per key
     the incoming row replaces the stored one when its ``(spec_id,
     requested_at, request_id)`` is greater; new keys are inserted; nothing is
-    deleted. Merging the same rows again changes nothing."""
-    return table.merge(fetch_series.select(*MASTER_HISTORY_COLUMNS))
+    deleted. Merging the same rows again changes nothing, and rows of withdrawn
+    responses are left out."""
+    rows = fetch_series.select(*MASTER_HISTORY_COLUMNS)
+    return table.merge(rows.join(_withdrawn(table).read().distinct(), "request_id", "left_anti"))
+
+
+def _withdrawn(table: LatestTable) -> PartLog:
+    """The ids of the responses withdrawn from ``table``, kept beside it."""
+    return PartLog(table.spark, f"{table.path}-withdrawn", T.StructType([T.StructField("request_id", T.LongType())]))
 
 
 def withdraw_responses(table: LatestTable, requests: DataFrame, fetch_series: DataFrame) -> None:
@@ -156,8 +163,7 @@ def withdraw_responses(table: LatestTable, requests: DataFrame, fetch_series: Da
     may be withdrawn again, in portions and in any order, and a withdrawal that
     stopped midway is completed by repeating it.
     """
-    ids = T.StructType([T.StructField("request_id", T.LongType())])
-    log = PartLog(table.spark, f"{table.path}-withdrawn", ids)
+    log = _withdrawn(table)
     log.append(requests.select("request_id").distinct())
     withdrawn = log.read().distinct()
     current = table.read()

@@ -19,17 +19,21 @@ from pyspark.sql import types as T
 
 # Headed CSV: cells with commas or quotes are quoted, quotes doubled; a null
 # is an empty cell and an empty string a quoted empty cell ("").
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": ""}
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "lineSep": "\n",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 # Reading back, an unquoted empty cell is reported as the null text and a
 # quoted one as the empty text. Spark maps both to null when they are equal, so
 # the null text is set to one that no cell can hold; unquoted empty cells still
 # read as null and "" stays an empty string.
-READ_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "\u0000"}
+# Cells may hold line breaks, so a file is read as a whole rather than line by line.
+READ_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "\u0000", "lineSep": "\n", "multiLine": "true"}
 
 
 # Present in a run's folder once the run is published.
 PUBLISHED = "_published"
+# Holds the state of the inputs that a run works on.
+INPUT_STATE = "_inputs"
 
 
 class FileSystem:
@@ -89,9 +93,12 @@ class RunFolder:
     """
 
     @classmethod
-    def begin(cls, spark: SparkSession, root: str, run_key: str) -> RunFolder:
+    def begin(cls, spark: SparkSession, root: str, run_key: str, input_state: str = "") -> RunFolder:
         """The run to work on under ``run_key``: the last one if it stopped before it was published, else a new one.
 
+        A stopped run is only taken up again for the inputs it began with, as
+        told by ``input_state``.
+
         The first run of a key lies in the folder of that name, later ones in
         ``<run_key>.2``, ``<run_key>.3`` and so on.
         """
@@ -100,7 +107,11 @@ class RunFolder:
                    if n.startswith(f"{run_key}.") and n[len(run_key) + 1:].isdigit()]
         last = max([*numbers, 1])
         run = cls(spark, root, run_key if last == 1 else f"{run_key}.{last}")
-        return cls(spark, root, f"{run_key}.{last + 1}") if run.done(PUBLISHED) else run
+        if run.done(PUBLISHED) or (run.done(INPUT_STATE) and run.fs.read_text(run.location(INPUT_STATE)) != input_state):
+            run = cls(spark, root, f"{run_key}.{last + 1}")
+        if not run.done(INPUT_STATE):
+            run.fs.write_text(run.location(INPUT_STATE), input_state)
+        return run
 
     def __init__(self, spark: SparkSession, root: str, run_key: str):
         self.spark = spark

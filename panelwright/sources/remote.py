@@ -7,8 +7,8 @@ one row, ``spec_id, url, status_code, body``; the body is then parsed by the
 same Spark expressions as stored bodies (``panelwright.sources.responses``).
 
 Each request asks for the labelled CSV format unless its URL names a format,
-waits at most ``timeout`` seconds and is retried ``retries`` times on a
-failure. A ``cache_dir`` option names a folder of saved responses: a URL whose
+waits at most ``timeout`` seconds and is sent once; ``retries`` allows more
+attempts where no answer came. An HTTP error status is an answer. A ``cache_dir`` option names a folder of saved responses: a URL whose
 file ``<sha1 of url>.csv`` is there is answered from it, without a request
 (for offline runs and repeatable tests). Task retries repeat requests and may
 see revised data, so callers persist the result once read.
@@ -57,7 +57,7 @@ class _Reader(DataSourceReader):
     def __init__(self, options: dict):
         self.requests = json.loads(options["requests"])
         self.timeout = float(options.get("timeout", 60))
-        self.retries = int(options.get("retries", 2))
+        self.retries = int(options.get("retries", 0))
         self.cache_dir = options.get("cache_dir")
 
     def partitions(self) -> Sequence[InputPartition]:
@@ -69,17 +69,17 @@ class _Reader(DataSourceReader):
             if os.path.exists(path):
                 with open(path, encoding="utf-8", newline="") as f:
                     return 200, f.read()
-        status, body = None, None
         for attempt in range(self.retries + 1):
+            if attempt:
+                time.sleep(min(2 ** (attempt - 1), 10))
             try:
                 with urllib.request.urlopen(url, timeout=self.timeout) as resp:
                     return resp.status, resp.read().decode("utf-8")
             except urllib.error.HTTPError as err:
-                status, body = err.code, None
+                return err.code, None
             except OSError:
-                status, body = None, None
-            time.sleep(min(2 ** attempt, 10))
-        return status, body
+                continue
+        return None, None
 
     def read(self, partition: _Request) -> Iterator[tuple]:
         status, body = self._fetch(partition.url)
@@ -101,7 +101,7 @@ class RemoteSource(DataSource):
 
 
 def read_remote(spark: SparkSession, requests: Sequence[tuple[int, str]], cache_dir: str | None = None,
-                timeout: float = 60, retries: int = 2) -> DataFrame:
+                timeout: float = 60, retries: int = 0) -> DataFrame:
     """One row per request: ``spec_id, url, status_code, body``."""
     # The reader runs in Python workers; shipping this module's code with it
     # lets executors run it without an installed copy of the package.
@@ -116,9 +116,9 @@ def read_remote(spark: SparkSession, requests: Sequence[tuple[int, str]], cache_
 
 
 def remote_lines(spark: SparkSession, specs: DataFrame, cache_dir: str | None = None,
-                 timeout: float = 60, retries: int = 2) -> DataFrame:
+                 timeout: float = 60, retries: int = 0) -> DataFrame:
     """Every spec's observations straight from the service, one request per
-    spec (its ``source_url``), as raw text lines: ``spec_id, url`` and the
+    spec (its ``source_url``), as raw text lines: ``spec_id`` and the
     accepted records of the answer, numbered from 1. The answers are saved in
     the shared folder before they are parsed. If a request failed, an error
     names the specs and their status."""
@@ -133,5 +133,4 @@ def remote_lines(spark: SparkSession, specs: DataFrame, cache_dir: str | None =
     keyed = answers.withColumn("request_id", F.col("spec_id"))
     rules = keyed.select("request_id", "spec_id").join(specs.select("spec_id", "measure_column"), "spec_id")
     parsed = parse_bodies(keyed.select("request_id", "body"), rules).where(F.col("status") == "ok")
-    return parsed.join(keyed.select("request_id", "url"), "request_id").select(
-        F.col("request_id").alias("spec_id"), "url", *LINE_COLUMNS[1:])
+    return parsed.select(F.col("request_id").alias("spec_id"), *LINE_COLUMNS[1:])

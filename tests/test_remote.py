@@ -1,11 +1,14 @@
 """The remote source: one request per spec, answers parsed like stored bodies."""
 
 import os
+import time
+import urllib.error
+import urllib.request
 
 import pytest
 from pyspark.sql import types as T
 
-from panelwright.sources.remote import cache_name, remote_lines, with_format
+from panelwright.sources.remote import _Reader, cache_name, remote_lines, with_format
 
 SPECS = T.StructType([
     T.StructField("spec_id", T.LongType()), T.StructField("measure_column", T.StringType()),
@@ -33,7 +36,7 @@ def test_remote_lines_from_cached_answers(spark, tmp_path):
     with pytest.raises(RuntimeError, match="spec 3"):
         remote_lines(spark, specs, str(tmp_path), timeout=1, retries=0)
     got = {tuple(r) for r in remote_lines(spark, specs.where("spec_id < 3"), str(tmp_path), timeout=1, retries=0)
-           .select("spec_id", "line_no", "REF_AREA", "MEASURE", "TRANSACTION", "TIME_PERIOD", "OBS_VALUE").collect()}
+           .collect()}
     assert got == {
         (1, 1, "SWE", "UNE_LF", None, "2020", "8.3"),
         (1, 2, "NOR", "UNE_LF", None, "2021", None),
@@ -41,6 +44,22 @@ def test_remote_lines_from_cached_answers(spark, tmp_path):
     }
 
 
+@pytest.mark.parametrize(("failure", "requests"), [
+    (urllib.error.HTTPError("https://x", 503, "busy", None, None), 1), (TimeoutError(), 3)])
+def test_an_error_status_is_an_answer(monkeypatch, failure, requests):
+    sent = []
+
+    def answer(url, timeout):
+        sent.append(url)
+        raise failure
+
+    monkeypatch.setattr(urllib.request, "urlopen", answer)
+    monkeypatch.setattr(time, "sleep", lambda seconds: None)
+    reader = _Reader({"requests": '[{"spec_id": 1, "url": "https://x"}]', "retries": "2"})
+    assert [r[2:] for r in reader.read(reader.partitions()[0])] == [(getattr(failure, "code", None), None)]
+    assert len(sent) == requests
+
+
 def test_format_is_requested_once():
     assert with_format("https://x/data?a=1") == "https://x/data?a=1&format=csvfilewithlabels"
     assert with_format("https://x/data") == "https://x/data?format=csvfilewithlabels"

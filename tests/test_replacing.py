@@ -1,12 +1,17 @@
 """Outputs that replace earlier ones, and results that must not depend on how Spark splits its work."""
 
+from dataclasses import replace
+
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from panelwright import jobs
 from panelwright.operators.econometrics import within_estimator
+from panelwright.plans.inputstate import input_state
 from panelwright.plans.outputs import RunFolder, current_run, read_csv
-from panelwright.plans.pipeline import MASTER_SCHEMA, run_panel
+from panelwright.plans.pipeline import MASTER_SCHEMA, SERIES_COLUMNS, run_panel
+from panelwright.session import shared_dir
 from panelwright.sources import csvfolder
 from panelwright.sources.tables import read_inputs
 from panelwright.streaming.landed import HOUR
@@ -25,6 +30,44 @@ def test_second_run_replaces_the_first(spark, small, odd, tmp_path):
     assert rows(read_csv(spark, current_run(spark, root) + "/master", MASTER_SCHEMA)) == rows(master)
 
 
+def test_a_stopped_run_is_not_taken_up_for_other_inputs(spark, small, odd, tmp_path):
+    def stop(name):
+        if name == "_stage/master":
+            raise InterruptedError
+
+    root = str(tmp_path)
+    with pytest.raises(InterruptedError):
+        run_panel(spark, read_inputs(spark, small), root, on_commit=stop)
+    master, report = run_panel(spark, read_inputs(spark, odd), root)
+    assert not report.reused
+    assert rows(master) == rows(jobs.master_panel(spark, odd))
+
+
+def test_input_state_follows_the_contents(spark, small, odd):
+    a, b = read_inputs(spark, small), read_inputs(spark, odd)
+    made = [replace(a, specs=spark.createDataFrame(a.specs.where(f"spec_id < {n}").toPandas(), a.specs.schema)) for n in (3, 3, 4)]
+    filtered = replace(a, fetches=a.fetches.where("attempt = 1"))
+    states = [input_state(x) for x in (a, read_inputs(spark, small), b, filtered, *made)]
+    assert states[0] == states[1] and states[4] == states[5]
+    assert len({states[i] for i in (0, 2, 3, 4, 6)}) == 5
+
+
+def test_codes_with_line_breaks_come_back(spark, tmp_path):
+    cells = [("A\nB", 1), ("A\r\nB", 2), ("\r", 3), ('"\n,', 4), (" \n", 5), (None, 6), ("", 7), ("\\", 8)]
+    df = spark.createDataFrame(cells, "country string, year long").repartition(3)
+    path = RunFolder(spark, str(tmp_path), "r").write_csv("t", df, ("year",))
+    assert rows(read_csv(spark, path, df.schema)) == sorted(cells, key=repr)
+
+
+def test_series_files_are_written_and_replaced(spark, small, odd):
+    for folder in (small, odd):
+        series = jobs.spec_series(spark, folder)
+        written = current_run(spark, f"{shared_dir(spark)}/outputs/spec_series")
+        for spec in read_inputs(spark, folder).specs.select("spec_id", "out_name").collect():
+            own = read_csv(spark, f"{written}/series/{spec.out_name}", series.select(*SERIES_COLUMNS).schema)
+            assert rows(own) == rows(series.where(f"spec_id = {spec.spec_id}").select(*SERIES_COLUMNS))
+
+
 def test_writing_a_name_twice_gives_the_new_rows(spark, tmp_path):
     run = RunFolder(spark, str(tmp_path), "r")
     run.write_csv("t", spark.range(3))
