@@ -14,7 +14,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwright.operators import approx, charts, econometrics, fetchlog, quality, quarterly
+from panelwright.operators import approx, charts, econometrics, fetchlog, quality, quarterly, realtime, series
 from panelwright.operators import lines as L
 from panelwright.operators import panel as P
 from panelwright.operators import resolve as R
@@ -102,11 +102,11 @@ def spec_series(spark, folder):
     p = _plan(spark, folder)
     run = RunFolder.begin(spark, f"{shared_dir(spark)}/outputs/spec_series", "run")
     run.write_parquet("_stage/series", p.spec_series)
-    series = run.read_parquet("_stage/series")
+    written = run.read_parquet("_stage/series")
     run.write_csv_split({i: f"series/{name}" for i, name in spec_outputs(p.inputs.specs)},
-                        series.select("spec_id", *SERIES_COLUMNS), "spec_id", ("country", "year"))
+                        written.select("spec_id", *SERIES_COLUMNS), "spec_id", ("country", "year"))
     run.publish()
-    return series
+    return written
 
 
 def clean_series_sql(spark, folder):
@@ -174,6 +174,27 @@ def quarterly_panel(spark, folder):
     return quarterly.quarterly_panel(_plan(spark, folder).typed_raw)
 
 
+def realtime_panel(spark, folder):
+    """The wide panel as it was known at the start of every month."""
+    return realtime.realtime_panel(read_inputs(spark, folder))
+
+
+def annual_to_quarterly(spark, folder):
+    """The master's annual values spread over quarters that have them as mean."""
+    return series.annual_to_quarterly(_plan(spark, folder).master)
+
+
+def seasonal_adjustment(spark, folder):
+    """The quarterly panel with each series' trend, seasonal effects and
+    adjusted values."""
+    return series.seasonal_adjustment(quarterly.quarterly_panel(_plan(spark, folder).typed_raw))
+
+
+def series_levels(spark, folder):
+    """Stretches of steady level in each master series."""
+    return series.series_levels(_plan(spark, folder).master)
+
+
 def panel_slice(spark, folder, indicator: str = "UNEMPLOYMENT_RATE", country: str | None = "NRD"):
     """One indicator, and optionally one country, cut out of the master panel."""
     return P.panel_slice(_plan(spark, folder).master, indicator, country)

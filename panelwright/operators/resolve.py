@@ -13,6 +13,8 @@ map task, not as one row per request.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,10 +51,10 @@ def line_rank() -> tuple[F.Column, F.Column]:
             F.when(has_list, -F.col("line_no")).otherwise(F.col("line_no")).cast("bigint").alias("_r2"))
 
 
-def ranked_lines(valid_raw: DataFrame) -> DataFrame:
-    """Valid lines that their spec keeps, with their rank in their response."""
+def ranked_lines(valid_raw: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Valid lines that their spec keeps, with their rank in their response and the columns ``extra``."""
     return valid_raw.where(is_kept()).select(
-        "request_id", "line_no", "spec_id", "requested_at", "indicator", "country", "year", "value", *line_rank())
+        "request_id", "line_no", "spec_id", "requested_at", "indicator", "country", "year", "value", *line_rank(), *extra)
 
 
 def resolve_responses(valid_raw: DataFrame) -> DataFrame:
