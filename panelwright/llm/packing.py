@@ -6,9 +6,9 @@ depends on the length histogram alone, which is small however large the corpus
 is: a linear program over *configurations* (sets of lengths that fit into one
 sequence) is solved approximately by multiplicative weights, where a knapsack
 dynamic program finds the most valuable configuration under the current
-weights. The fractional solution is rounded down and what remains is solved
-again, until few pieces are left for a best-fit pass. Spark then numbers the
-pieces of each length and looks up the place that belongs to each number.
+weights. The fractional solution is rounded down, and best fit places the few
+pieces that remain. Spark then numbers the pieces of each length and looks up
+the place that belongs to each number.
 """
 
 from __future__ import annotations
@@ -28,12 +28,11 @@ from panelwright.llm.tokens import encoder
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLACED = PIECES + ", sequence_id long, offset long"
 
-#: Pricing steps of the linear program before each rounding.
-STEPS = 60
-#: A piece is worth its length to this power: a little more for long ones, which are hard to place later.
-LONG_FIRST = 1.02
-#: Below this number of pieces, best fit takes over.
-FEW = 3000
+#: How often the knapsack prices configurations anew, and steps of the weights after each.
+PRICINGS = 12
+STEPS = 3000
+#: Configurations times lengths from which no more are priced: with that many, sequences fill up completely.
+MOST_CELLS = 1_500_000
 #: Pieces of one length that one task numbers.
 NUMBERED = 200_000
 
@@ -65,8 +64,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id:
         cut, PIECES + ", ids binary" * with_ids)
 
 
-def _best_configuration(lengths: np.ndarray, values: np.ndarray, capacity: int) -> Counter:
-    """The most valuable multiset of lengths that fits: an unbounded knapsack by dynamic programming."""
+def _fillings(lengths: np.ndarray, values: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """For every room, the worth of the most valuable multiset of lengths that fits, and its last length's position.
+
+    An unbounded knapsack by dynamic programming; position -1 leaves one place free.
+    """
     best = np.zeros(capacity + 1)
     choice = np.full(capacity + 1, -1)
     fitting = np.searchsorted(lengths, np.arange(capacity + 1), side="right")
@@ -77,8 +79,11 @@ def _best_configuration(lengths: np.ndarray, values: np.ndarray, capacity: int)
             top = int(worth.argmax())
             if worth[top] > best[room]:
                 best[room], choice[room] = worth[top], top
+    return best, choice
+
+
+def _content(choice: np.ndarray, lengths: np.ndarray, room: int) -> Counter:
     used: Counter = Counter()
-    room = capacity
     while room > 0:
         if choice[room] < 0:
             room -= 1
@@ -88,71 +93,109 @@ def _best_configuration(lengths: np.ndarray, values: np.ndarray, capacity: int)
     return used
 
 
-def _fractional(left: dict[int, int], capacity: int) -> list[tuple[Counter, float]]:
-    """Configurations and how often to use each, by multiplicative weights over the covering constraints."""
+def _covering(uses: np.ndarray, counts: np.ndarray, steps: int) -> tuple[np.ndarray, np.ndarray]:
+    """How often to use each of the given configurations (rows of ``uses``), and the worth of each length.
+
+    Multiplicative weights: a length weighs the less, the better it is covered
+    already. Every step uses the heaviest configuration so often that one of its
+    lengths is covered once more.
+    """
+    times, covered = np.zeros(len(uses)), np.zeros(len(counts))
+    share = uses / counts
+    step = 1 / share.max(axis=1)
+    rate = np.sqrt(2 * np.log(len(counts) + 1) * len(counts) / steps)
+    worth = np.zeros(len(counts))
+    for _ in range(steps):
+        weights = np.exp(rate * (covered.min() - covered))
+        value = share @ weights
+        best = int(value.argmax())
+        times[best] += step[best]
+        covered += step[best] * share[best]
+        worth += step[best] * weights / counts / weights.sum()
+    return times / max(covered.min(), 1e-9), worth
+
+
+def _by_program(left: dict[int, int], capacity: int) -> list[tuple[Counter, float]]:
+    """The configuration program: configurations and how often to use each, so that every length is covered.
+
+    Starts from each length with what fills its sequence best. The weights of
+    each solution price the lengths, and the knapsack finds, again for each
+    length, the configuration that they make most valuable.
+    """
     lengths = np.array(sorted(left))
     counts = np.array([left[int(x)] for x in lengths], dtype=float)
-    index = {int(x): i for i, x in enumerate(lengths)}
-    covered, found = np.zeros(len(lengths)), []
-    for _ in range(STEPS):
-        weights = np.exp(0.1 * (covered.min() - covered))
-        used = _best_configuration(lengths, (lengths / capacity) ** LONG_FIRST * weights, capacity)
-        used = Counter({x: min(n, left[x]) for x, n in used.items()})
-        times = min(left[x] / n for x, n in used.items())
-        found.append((used, times))
-        for x, n in used.items():
-            covered[index[x]] += times * n / counts[index[x]]
-    return found
+    known: dict[frozenset, Counter] = {}
+    worth = lengths / capacity
+    times = np.zeros(0)
+    for _ in range(PRICINGS):
+        before = len(known)
+        _, choice = _fillings(lengths, worth, capacity)
+        for x in lengths:
+            used = _content(choice, lengths, capacity - int(x)) + Counter([int(x)])
+            known.setdefault(frozenset(used.items()), used)
+        if len(known) == before:
+            break
+        found = list(known.values())
+        uses = np.array([[used[int(x)] for x in lengths] for used in found], dtype=float)
+        times, worth = _covering(uses, counts, STEPS)
+        if len(known) * len(lengths) > MOST_CELLS:
+            break
+    return sorted(zip(found, times, strict=True), key=lambda x: -x[1])
+
+
+def _rounded(program: list[tuple[Counter, float]], left: dict[int, int]) -> tuple[Counter, dict[int, int]]:
+    """Uses each configuration a whole number of times, without the pieces that are used up; returns what remains."""
+    plan: Counter = Counter()
+    left = dict(left)
+    for used, times in program:
+        times = int(times + 1e-9)
+        while times:
+            used = Counter({x: min(n, left[x]) for x, n in used.items() if left[x]})
+            if not used:
+                break
+            now = min(times, *(left[x] // n for x, n in used.items()))
+            plan[tuple(sorted(used.elements(), reverse=True))] += now
+            for x, n in used.items():
+                left[x] -= n * now
+            times -= now
+    return plan, {x: n for x, n in left.items() if n}
 
 
 def _best_fit(left: dict[int, int], capacity: int) -> Counter:
-    """Longest piece first, each into the fullest sequence that still has room."""
-    by_room: list[list[list[int]]] = [[] for _ in range(capacity + 1)]
+    """Longest piece first, each into the fullest sequence that still has room; sequences alike are handled together."""
+    rooms: list[Counter] = [Counter() for _ in range(capacity + 1)]
+    rooms[capacity][()] = sum(left.values())
     for length in sorted(left, reverse=True):
-        for _ in range(left[length]):
-            room = next((r for r in range(length, capacity) if by_room[r]), capacity)
-            content = by_room[room].pop() if by_room[room] else []
-            by_room[room - length].append([*content, length])
-    return Counter(tuple(x) for group in by_room for x in group)
+        todo, room = left[length], length
+        while todo:
+            if not rooms[room]:
+                room += 1
+                continue
+            content, n = rooms[room].popitem()
+            now = min(n, todo)
+            if n > now:
+                rooms[room][content] = n - now
+            rooms[room - length][(*content, length)] += now
+            todo -= now
+            # A sequence that took one piece may take the next of this length too.
+            room = max(length, min(room, room - length))
+    return Counter({content: n for group in rooms for content, n in group.items() if content})
 
 
 def plan_sequences(histogram: dict[int, int], capacity: int = 1024) -> list[tuple[tuple[int, ...], int]]:
-    """How many sequences to fill with which piece lengths, using every piece of the histogram exactly once."""
-    plan: Counter = Counter()
-    left = {x: n for x, n in histogram.items() if n}
-    if capacity in left:
-        plan[(capacity,)] = left.pop(capacity)
-    while sum(left.values()) > FEW:
-        before = sum(left.values())
-        for used, times in sorted(_fractional(left, capacity), key=lambda x: -sum(a * n for a, n in x[0].items())):
-            times = min(int(times), *(left.get(x, 0) // n for x, n in used.items()))
-            if times > 0 and sum(a * n for a, n in used.items()) >= 0.995 * capacity:
-                plan[tuple(sorted(used.elements(), reverse=True))] += times
-                for x, n in used.items():
-                    left[x] -= n * times
-        left = {x: n for x, n in left.items() if n}
-        if sum(left.values()) > 0.9 * before:
-            break
-    if sum(left.values()) > FEW:
-        plan.update(_best_fit_counts(left, capacity))
-    else:
-        plan.update(_best_fit(left, capacity))
-    return sorted(plan.items(), reverse=True)
+    """How many sequences to fill with which piece lengths, using every piece of the histogram exactly once.
 
-
-def _best_fit_counts(left: dict[int, int], capacity: int) -> Counter:
-    """Best fit in bulk, for histograms that full sequences cannot use up (such as only long pieces)."""
-    plan: Counter = Counter()
-    left = dict(left)
-    while left:
-        room, used = capacity, Counter()
-        while fitting := [x for x in left if x <= room and used[x] < left[x]]:
-            used[max(fitting)] += 1
-            room -= max(fitting)
-        times = min(left[x] // n for x, n in used.items())
-        plan[tuple(sorted(used.elements(), reverse=True))] += times
-        left = {x: n - used[x] * times for x, n in left.items() if n > used[x] * times}
-    return plan
+    The rounded solution of the program and plain best fit are both complete
+    plans; the one with fewer sequences is taken.
+    """
+    left = {x: n for x, n in histogram.items() if n}
+    full = Counter({(capacity,): left.pop(capacity)} if capacity in left else {})
+    if not left:
+        return sorted(full.items(), reverse=True)
+    plan, rest = _rounded(_by_program(left, capacity), left)
+    plan.update(_best_fit(rest, capacity))
+    plan = min(plan, _best_fit(left, capacity), key=lambda p: sum(p.values()))
+    return sorted((full + plan).items(), reverse=True)
 
 
 def _places(plan: list[tuple[tuple[int, ...], int]]) -> np.ndarray:

@@ -58,6 +58,24 @@ def test_packing_places_every_token_once(docs, no_docs, ids):
     assert packing.pack_documents(no_docs, tokenizer_path()).count() == 0
 
 
+@pytest.mark.parametrize("times", [1, 30])
+def test_plans_that_best_fit_misses(times):
+    # Each histogram is made of sequences that hold all of its pieces.
+    for known in ([((516, 272, 230), 300), ((279, 279, 230, 230), 100), ((272, 272, 230, 230), 50)],
+                  [((512, 256, 256), 40), ((400, 312, 312), 90), ((700, 324), 200)], [((341, 341, 342), 77), ((500, 262, 262), 31)]):
+        histogram = Counter()
+        for own, n in known:
+            for x in own:
+                histogram[x] += n * times
+        plan = packing.plan_sequences(dict(histogram))
+        used = Counter()
+        for own, n in plan:
+            assert sum(own) <= 1024
+            used.update({x: k * n for x, k in Counter(own).items()})
+        assert used == histogram
+        assert sum(n for _, n in plan) <= 1.01 * times * sum(n for _, n in known) + 1
+
+
 def test_plan_uses_each_piece_and_few_sequences():
     lengths = np.random.default_rng(1).integers(1, 1025, 40_000)
     histogram = {int(k): int(n) for k, n in zip(*np.unique(lengths, return_counts=True), strict=True)}
