@@ -15,13 +15,13 @@ plain segments a set indexes only the rarest ``D + 1``, which suffices whatever
 the order. Sets that share an index entry are compared exactly.
 
 Equal sets are one node from the start. Within a large group of similar sets,
-each is first compared with one partner only; further pairs are compared where
-that left sets with a common entry in different components. So no group is
-expanded into all its pairs, and no link between components is lost. Parity
-sketches rule out most pairs without reading the texts: they bound the
-difference of two sets from below. A short one of fixed size is tested within
-the join that forms the pairs, a longer one that grows with the set before the
-texts are fetched.
+each is first compared with one partner only. Where that leaves sets with a
+common entry in different components, their rarest shingles decide which pairs
+are still possible: similar sets have a quarter of rarest ones that meet, while
+copies edited too much to be similar have mostly shingles of their own there. So
+no group is expanded into all its pairs, and no link between components is
+lost. Parity sketches, which bound the difference of two sets from below, rule
+out most remaining pairs before their texts are fetched.
 """
 
 from __future__ import annotations
@@ -48,10 +48,10 @@ OFTEN = 4
 #: Bits of the filter of shared index entries: a fixed size, so it can be sent to all tasks.
 FILTER_BITS = 27
 FILTER_HASHES = 4
-#: Words of 64 bits in a set's parity sketch. Two sketches differ in no more bits than their sets in shingles.
-PARITY = 8
+#: Bytes of text that an index pass takes at a time.
+INDEXED = 1 << 20
 
-_PASSED = "entry long, node long, n long, text string, sketch binary" + "".join(f", parity{i} long" for i in range(PARITY))
+_PASSED = "entry long, node long, n long, text string, sketch binary"
 
 
 @dataclass(frozen=True)
@@ -105,7 +105,7 @@ def _set_rows(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["kind", "doc_id", "n", "node", "band"]
         for batch in batches:
-            for first, data, offsets in text_blocks(batch["text"]):
+            for first, data, offsets in text_blocks(batch["text"], INDEXED):
                 hashes, rows = block_shingle_sets(data, offsets, size)
                 count = len(offsets) - 1
                 n = np.bincount(rows, minlength=count)
@@ -124,13 +124,6 @@ def _set_rows(size: int):
     return run
 
 
-def _parities(hashes: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
-    """Per set, for each of the sketch's bits, whether an odd number of its shingles fall on it."""
-    bits = 64 * PARITY
-    odd = np.bincount(rows * bits + (hashes % np.uint64(bits)).astype(np.int64), minlength=count * bits) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(count, PARITY)
-
-
 def _sketches(hashes, rows, n: np.ndarray) -> pa.Array:
     """Per set a parity sketch with two to four bits for each shingle, a power of two in all."""
     bits = np.int64(1) << np.ceil(np.log2(np.maximum(2 * n, 64))).astype(np.int64)
@@ -152,8 +145,8 @@ class Index:
     def __init__(self, bands: dict[int, Band], frequent: np.ndarray, times: np.ndarray, percent: int, size: int) -> None:
         self.bands, self.frequent, self.times, self.percent, self.size = bands, frequent, times, percent, size
 
-    def entries(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, pa.Array]:
-        """Entries and their rows; per row the set's size, node and parity sketches."""
+    def entries(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+        """Entries and their rows; per row the set's size, node and parity sketch."""
         hashes, rows = block_shingle_sets(data, offsets, self.size)
         n = np.bincount(rows, minlength=len(offsets) - 1)
         sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes))])
@@ -170,7 +163,7 @@ class Index:
                 own = inside[rows]
                 found.append(self._of_band(band, hashes[own], rows[own], rarity[own], n))
         return (np.concatenate([x for x, _ in found]), np.concatenate([x for _, x in found]), n, nodes,
-                _parities(hashes, rows, len(n)), _sketches(hashes, rows, n))
+                _sketches(hashes, rows, n))
 
     def _of_band(self, band: Band, hashes, rows, rarity, n) -> tuple[np.ndarray, np.ndarray]:
         salt = mix(np.array([band.number + 1], dtype=np.uint64))
@@ -247,8 +240,8 @@ def _entries(index, only=None):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, data, offsets in text_blocks(batch["text"]):
-                entries, rows, n, nodes, parities, sketches = index.value.entries(data, offsets)
+            for first, data, offsets in text_blocks(batch["text"], INDEXED):
+                entries, rows, n, nodes, sketches = index.value.entries(data, offsets)
                 if only is None:
                     yield pa.RecordBatch.from_arrays([signed(entries), signed(nodes[rows])], ["entry", "node"])
                     continue
@@ -260,14 +253,12 @@ def _entries(index, only=None):
                     continue
                 texts = np.unique(rows)
                 texts = texts[np.unique(nodes[texts], return_index=True)[1]]
-                names = ["entry", "node", "n", "text", "sketch", *(f"parity{i}" for i in range(PARITY))]
+                names = ["entry", "node", "n", "text", "sketch"]
                 yield pa.RecordBatch.from_arrays(
-                    [signed(entries), signed(nodes[rows]), pa.array(n[rows]), pa.nulls(len(rows), pa.string()), pa.nulls(len(rows), pa.binary()),
-                     *(pa.nulls(len(rows), pa.int64()) for _ in range(PARITY))], names)
+                    [signed(entries), signed(nodes[rows]), pa.array(n[rows]), pa.nulls(len(rows), pa.string()), pa.nulls(len(rows), pa.binary())], names)
                 yield pa.RecordBatch.from_arrays(
                     [pa.nulls(len(texts), pa.int64()), signed(nodes[texts]), pa.array(n[texts]),
-                     batch["text"].take(pa.array(texts + first)).cast(pa.string()), sketches.take(pa.array(texts)),
-                     *(pa.array(np.ascontiguousarray(parities[texts, i])) for i in range(PARITY))], names)
+                     batch["text"].take(pa.array(texts + first)).cast(pa.string()), sketches.take(pa.array(texts))], names)
 
     return run
 
@@ -325,6 +316,40 @@ def _verified(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, percent:
     return staged(both.select("a", "b", "text_a", "text_b").mapInArrow(_similar(percent, size), "a long, b long"), "similar")
 
 
+def _shingles(size: int):
+    """All distinct shingles of each text with its node."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes = batch["node"].to_numpy()
+            for first, data, offsets in text_blocks(batch["text"], INDEXED):
+                hashes, rows = block_shingle_sets(data, offsets, size)
+                yield pa.RecordBatch.from_arrays([signed(hashes), pa.array(nodes[first + rows])], ["shingle", "node"])
+
+    return run
+
+
+def _meeting(nodes: DataFrame, texts: DataFrame, percent: int, size: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of ``nodes`` in different components whose rarest shingles meet.
+
+    ``nodes`` has ``node``, ``n`` and ``component``. With all shingles in one
+    order, here by how many of these sets have them, similar sets share one of
+    each other's first ``n - percent * n / 100 + 1``. Shingles of a single set
+    come first and meet nothing, so they only use up places.
+    """
+    own = texts.join(nodes.select("node"), "node", "left_semi").dropDuplicates(["node"]).select("node", "text").mapInArrow(
+        _shingles(size), "shingle long, node long")
+    shingles = staged(own, "shingles")
+    common = shingles.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
+    met = shingles.join(common, "shingle").groupBy("node").agg(F.array_sort(F.collect_list(F.struct("sets", "shingle"))).alias("met"))
+    places = F.expr(f"n - ({percent} * n + 99) div 100 + 1 - (n - size(met))")
+    first = staged(met.join(nodes, "node").withColumn("places", places).where("places > 0").select(
+        "node", "n", "component", F.explode(F.expr("slice(met.shingle, 1, CAST(places AS INT))")).alias("shingle")), "rarest")
+    other = first.select("shingle", F.col("node").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
+    return first.join(other, "shingle").where((F.col("component") < F.col("other")) & _alike_in_size(F.col("n"), F.col("m"), percent)).select(
+        F.col("node").alias("a"), "b").distinct()
+
+
 def similar_documents(docs: DataFrame, percent: int = 75, size: int = 5) -> DataFrame:
     """Classes of documents linked by shingle sets with a Jaccard similarity of at least ``percent`` / 100.
 
@@ -357,9 +382,7 @@ def similar_documents(docs: DataFrame, percent: int = 75, size: int = 5) -> Data
     crowded = members.groupBy("entry").agg(F.count("*").alias("size"))
     members = staged(members.join(crowded, "entry"), "members")
     compared = passed.where("text is not null").select("node", "text")
-    parities = [f"parity{i}" for i in range(PARITY)]
-    sketches = passed.where("sketch is not null").select("node", "n", "sketch", *parities).dropDuplicates(["node"])
-    whole_sketches = sketches.select("node", "n", "sketch")
+    sketches = passed.where("sketch is not null").select("node", "n", "sketch").dropDuplicates(["node"])
 
     # The text that shares most with others is the likeliest original of a group of edited copies.
     central = members.groupBy("node").agg(F.sum("size").alias("weight"))
@@ -368,19 +391,13 @@ def similar_documents(docs: DataFrame, percent: int = 75, size: int = 5) -> Data
     first = weighed.join(centres, "entry").where(
         (F.col("node") != F.col("centre.node")) & _alike_in_size(F.col("n"), F.col("centre.n"), percent)).groupBy("node", "centre").count().groupBy("node").agg(
         F.max(F.struct("count", "centre")).alias("best")).select(F.col("best.centre.node").alias("a"), F.col("node").alias("b"))
-    links = _verified(first, whole_sketches, compared, percent, size)
+    links = _verified(first, sketches, compared, percent, size)
     joined = components(links)
 
     labelled = staged(members.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")).drop("size"), "labelled")
     split = labelled.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("entry")
-    left = labelled.join(split, "entry").join(sketches.select("node", *parities), "node")
-    others = left.select("entry", F.col("node").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"),
-                         *(F.col(p).alias(f"other_{p}") for p in parities))
-    apart = sum((F.bit_count(F.col(p).bitwiseXOR(F.col(f"other_{p}"))) for p in parities), F.lit(0))
-    possible = (apart * (100 + percent) <= (F.col("n") + F.col("m")) * (100 - percent)) & _alike_in_size(F.col("n"), F.col("m"), percent)
-    pairs = left.join(others, (left["entry"] == others["entry"]) & (F.col("component") < F.col("other")) & possible).select(
-        F.col("node").alias("a"), "b").distinct()
-    links = links.union(_verified(pairs, whole_sketches, compared, percent, size))
+    apart = staged(labelled.join(split, "entry", "left_semi").select("node", "n", "component").distinct(), "apart")
+    links = links.union(_verified(_meeting(apart, compared, percent, size), sketches, compared, percent, size))
 
     groups = components(links)
     whole = sets.join(groups, "node", "left").withColumn(
