@@ -246,6 +246,42 @@ def test_languages_from_all_evidence(spark):
     assert language.identify(df.limit(0), ("doc_id",)).count() == 0
 
 
+# Made-up sentences in several languages.
+SENTENCES = {
+    "en": "the committee met on tuesday to discuss the new rules for transport in the city and most members agreed that they should not change before the next year",
+    "de": "der ausschuss traf sich am dienstag um die neuen regeln für den verkehr in der stadt zu besprechen und die meisten mitglieder waren sich einig dass sie bleiben",
+    "fr": "le comité est réuni mardi pour discuter des nouvelles règles du transport dans la ville et la plupart des membres ont convenu de ne pas les changer avant un an",
+    "fi": "valiokunta kokoontui tiistaina keskustelemaan kaupungin liikenteen uusista säännöistä ja useimmat jäsenet olivat sitä mieltä ettei niitä muuteta ennen ensi vuotta"}
+
+
+def language_rows(declared, undeclared):
+    rng = random.Random(1)
+
+    def text(x):
+        own = SENTENCES[x].split()
+        return " ".join(rng.choice(own) for _ in range(40))
+
+    rows = [(i, text(x), x, None, "h") for i, x in enumerate([*declared] * 40)]
+    rows += [(1000 + i, text(x), None, None, "h") for i, x in enumerate([*undeclared] * 5)]
+    return rows + [(2000 + i, " ".join("".join(rng.choice("qxzjkvwpbf") for _ in range(6)) for _ in range(40)), None, None, "h") for i in range(5)]
+
+
+def test_languages_are_those_of_the_data(spark):
+    schema = "doc_id long, text string, declared string, address string, host string"
+    rows = language_rows(("en", "de", "fi"), ("en", "de", "fi", "fr"))
+    got = {r.doc_id: r for r in language.identify(spark.createDataFrame(rows + rows[:1], schema), ("doc_id",)).collect()}
+    for i, _, declared, *_ in rows:
+        if i < 1000:
+            assert (got[i].language, got[i].accepted) == (declared, True)
+        elif i < 2000 and i % 4 != 3:
+            assert (got[i].language, got[i].accepted) == (("en", "de", "fi")[i % 4], True)
+        else:  # French is declared nowhere, and the rest are random letters.
+            assert (got[i].language, got[i].accepted) == (None, False)
+    # Nothing tells what a language looks like.
+    none = language.identify(spark.createDataFrame(language_rows((), ("de", "fr")), schema), ("doc_id",)).collect()
+    assert len(none) == 15 and not any(r.accepted or r.language for r in none)
+
+
 def test_licences(spark):
     rows = [(1, "Text.\nLicensed under the Apache License, Version 2.0."), (2, "A heading\nAll rights reserved.\nmore"), (3, None), (4, ""),
             (5, " ".join(licences.RULES[11][1])), (6, licences.RULES[11][1][0]), (7, "This program is free software: you can redistribute")]
