@@ -12,7 +12,11 @@ that are similar enough differ in at most ``D`` shingles, so
 How many segments of either kind a band gets follows from the expected cost:
 rows to index against pairs that frequent shingles would bring together. Of the
 plain segments a set indexes only the rarest ``D + 1``, which suffices whatever
-the order. Sets that share an index entry are compared exactly.
+the order. Of larger sets it takes ``D + 1 + s`` instead: similar sets then agree
+in more than ``s`` of them, so it is enough to index a fixed share of all segments,
+chosen by hash, of which ``s`` holds ``SURE`` on average. Long texts thus have no
+more entries than others, at a chance of less than one in 10^10 that a pair right
+at the limit has none in common. Sets that share an index entry are compared exactly.
 
 Equal sets are one node from the start. Within a large group of similar sets,
 each is first compared with one partner only; further pairs are compared where
@@ -40,7 +44,7 @@ from panelwright.llm.staging import staged
 from panelwright.llm.words import block_shingle_sets, mix, shingle_sets, signed, text_blocks
 
 #: Ratio of the largest to the smallest set size of a band.
-BAND = 2.0
+BAND = 1.5
 #: The most frequent shingles, which decide what counts as rare. Any list is right; this bounds its size.
 FREQUENT = 60_000
 #: A shingle counts as frequent where this many texts of one block have it.
@@ -49,7 +53,9 @@ OFTEN = 4
 FILTER_BITS = 27
 FILTER_HASHES = 4
 #: Words of 64 bits in a set's parity sketch. Two sketches differ in no more bits than their sets in shingles.
-PARITY = 8
+PARITY = 16
+#: Entries that similar large sets have in common on average, at least. None at all has a probability of exp(-SURE).
+SURE = 25
 #: Bytes of text that an index pass takes at a time.
 INDEXED = 1 << 20
 
@@ -66,6 +72,8 @@ class Band:
     plain: int  # segments matched as they are
     loose: int  # segments matched with their one-deletion neighbourhoods
     loose_share: float  # share of the universe dealt to those
+    spare: int = 0  # segments in which similar sets agree beyond the first
+    indexed: float = 1.0  # share of the plain segments that are indexed
 
 
 def most_differences(a: int | np.ndarray, b: int | np.ndarray, percent: int):
@@ -74,14 +82,17 @@ def most_differences(a: int | np.ndarray, b: int | np.ndarray, percent: int):
 
 
 def _enough_segments(need: int, members: float) -> int:
-    """Segments of which, five standard deviations below the mean, ``members`` shingles fill at least ``need``."""
-    segments = math.ceil(1.5 * need)
+    """Segments of which, five standard deviations below the mean, ``members`` shingles fill at least ``need``.
+
+    No more than that: the more shingles a segment holds, the rarer do sets that are only half alike agree in it.
+    """
+    segments = need
     while need and segments < 1000 * need:
         empty = math.exp(-members / segments)
         spread = math.sqrt(max(0.0, segments * empty * (1 - (1 + members / segments) * empty)))
         if segments * (1 - empty) - 5 * spread >= need:
             break
-        segments = math.ceil(1.2 * segments)
+        segments = math.ceil(1.03 * segments)
     return segments
 
 
@@ -98,6 +109,11 @@ def allocate(number: int, percent: int, frequent_share: float, mean_frequency: f
         rare_segments = plain * (1 - math.exp(-largest * (1 - share) / max(1, plain) * (1 - frequent_share)))
         common = max(0.0, need - rare_segments) + loose * (1 + size) * frequent_share ** max(1.0, size - 1)
         options.append((need + loose + largest * share + common * mean_frequency, Band(number, smallest, largest, plain, loose, share)))
+    spare = worst // 2
+    if (worst + 1 + spare) * SURE < (worst + 1) * spare:
+        least = int(most_differences(smallest, smallest * 100 // percent, percent))
+        plain = max(_enough_segments(worst + 1 + spare, largest), _enough_segments(least + 1 + spare, smallest))
+        return Band(number, smallest, largest, plain, 0, 0.0, spare, SURE / spare)
     return min(options, key=lambda x: x[0])[1]
 
 
@@ -209,7 +225,7 @@ class Index:
         all such sets of the band share.
         """
         sizes = np.where(n <= band.largest, n * 100 // self.percent, band.largest)
-        need = np.maximum(most_differences(n, sizes, self.percent) + 1 - covered, 0)
+        need = np.maximum(most_differences(n, sizes, self.percent) + 1 + band.spare - covered, 0)
         count = np.bincount(rows, minlength=len(n))
         level = np.minimum(np.ceil(np.log2(rare)), 15).astype(np.uint64)
         rank = rows.astype(np.uint64) << np.uint64(41) | level << np.uint64(37) | entries >> np.uint64(27)
@@ -218,6 +234,7 @@ class Index:
         ends = np.cumsum(count)
         last = rank[np.where((need > 0) & (count > 0), ends - count + np.minimum(need, count) - 1, -1)]
         kept = (rank[:-1] <= last[rows[order]]) & (need[rows[order]] > 0)
+        kept &= (entries[order] & np.uint64(0xFFFFFF)) < band.indexed * (1 << 24)
         short = np.flatnonzero((n >= band.smallest) & (n * self.percent <= 100 * band.largest) & (count < need))
         common = mix(np.array([0xE4], dtype=np.uint64) ^ salt)
         return np.concatenate([entries[order][kept], np.repeat(common, len(short))]), np.concatenate([rows[order][kept], short])
@@ -356,24 +373,26 @@ def similar_documents(docs: DataFrame, percent: int = 75, size: int = 5) -> Data
     only = spark.sparkContext.broadcast(_shared_filter(shared))
     passed = staged(texts.select("text").mapInArrow(_entries(index, only), _PASSED), "entries")
     members = passed.where("entry is not null").select("entry", "node", "n").distinct().join(shared, "entry")
-    crowded = members.groupBy("entry").agg(F.count("*").alias("size"))
-    members = staged(members.join(crowded, "entry"), "members")
+    # A passage that several texts share gives many entries with the same members. One of them stands for all.
+    alike = members.groupBy("entry").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("who")).groupBy("size", "who").agg(
+        F.min("entry").alias("entry"), F.count("*").alias("times"))
+    members = staged(members.join(alike.drop("who"), "entry"), "members")
     compared = passed.where("text is not null").select("node", "text")
     parities = [f"parity{i}" for i in range(PARITY)]
     sketches = passed.where("sketch is not null").select("node", "n", "sketch", *parities).dropDuplicates(["node"])
     whole_sketches = sketches.select("node", "n", "sketch")
 
     # The text that shares most with others is the likeliest original of a group of edited copies.
-    central = members.groupBy("node").agg(F.sum("size").alias("weight"))
-    weighed = members.select("entry", "node", "n").join(central, "node")
+    central = members.groupBy("node").agg(F.sum(F.col("size") * F.col("times")).alias("weight"))
+    weighed = members.select("entry", "node", "n", "times").join(central, "node")
     centres = weighed.groupBy("entry").agg(F.max(F.struct("weight", "node", "n")).alias("centre"))
     first = weighed.join(centres, "entry").where(
-        (F.col("node") != F.col("centre.node")) & _alike_in_size(F.col("n"), F.col("centre.n"), percent)).groupBy("node", "centre").count().groupBy("node").agg(
-        F.max(F.struct("count", "centre")).alias("best")).select(F.col("best.centre.node").alias("a"), F.col("node").alias("b"))
+        (F.col("node") != F.col("centre.node")) & _alike_in_size(F.col("n"), F.col("centre.n"), percent)).groupBy("node", "centre").agg(F.sum("times").alias("common")).groupBy("node").agg(
+        F.max(F.struct("common", "centre")).alias("best")).select(F.col("best.centre.node").alias("a"), F.col("node").alias("b"))
     links = _verified(first, whole_sketches, compared, percent, size)
     joined = components(links)
 
-    labelled = staged(members.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")).drop("size"), "labelled")
+    labelled = staged(members.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")).drop("size", "times"), "labelled")
     split = labelled.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("entry")
     left = labelled.join(split, "entry").join(sketches.select("node", *parities), "node")
     others = left.select("entry", F.col("node").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"),
