@@ -323,6 +323,13 @@ def late_landings(spark, folder):
     return fetchlog.late_landings(i.observations, i.fetches)
 
 
+def refetch_plan(spark, folder):
+    """Area series that are missing or out of date because their newest request
+    brought nothing usable, to request them again."""
+    i = read_inputs(spark, folder)
+    return fetchlog.refetch_plan(i.fetches, i.specs, build_panel(i).valid)
+
+
 def spec_check(spark, folder):
     """Per spec: unusable measure column, empty allow-list, shared indicator,
     successful requests."""
