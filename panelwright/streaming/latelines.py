@@ -27,7 +27,7 @@ SCHEMAS = {
 def _micros(interval: str) -> str:
     """Microseconds of a day-time interval, free of time zones."""
     return (f"CAST(extract(DAY FROM {interval}) * 86400000000 + extract(HOUR FROM {interval}) * 3600000000"
-            f" + extract(MINUTE FROM {interval}) * 60000000 + extract(SECOND FROM {interval}) * 1000000 AS BIGINT)")
+            f" + extract(MINUTE FROM {interval}) * 60000000L + extract(SECOND FROM {interval}) * 1000000 AS BIGINT)")
 
 
 def _newness() -> F.Column:

@@ -130,3 +130,12 @@ def test_late_lines(spark, scratch):
         late.handle(batch, k)
         late.handle(batch, k)
     assert {r[0]: list(r)[1:] for r in late.counts().collect()} == dict(expected)
+
+
+def test_late_lines_of_requests_most_of_an_hour_behind(spark, scratch):
+    noon = datetime.datetime(2025, 3, 30, 12)
+    newer = noon + datetime.timedelta(minutes=59, seconds=59)
+    late = LateLines(spark, scratch, spark.createDataFrame([(1, 1, noon), (2, 1, newer)], "request_id long, spec_id long, requested_at timestamp_ntz"))
+    landed = [(2, 1, noon + datetime.timedelta(minutes=61)), (1, 1, noon + datetime.timedelta(minutes=62))]
+    late.handle(spark.createDataFrame(landed, "request_id long, line_no long, landed_at timestamp_ntz"), 0)
+    assert [tuple(r) for r in late.counts().collect()] == [(noon + datetime.timedelta(hours=1), 2, 1, 3599)]
