@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelwright.functions.csvtext import split_fields, split_records
 from panelwright.functions.text import (
-    MISSING_TOKENS, lenient_double, lenient_year, norm_code, norm_country, null_if_missing,
+    MISSING_TOKENS, lenient_double, lenient_double_sql, lenient_year, lenient_year_sql, norm_code, norm_country, null_if_missing,
 )
 
 # Input, expected year, expected value (None = null).
@@ -44,6 +44,14 @@ def test_lenient_casts(spark):
         assert got[text] == (year, value), text
 
 
+def test_casts_as_sql_text_agree(spark):
+    # Made-up numbers with signs, padding and line ends around the short ways for plain numbers.
+    texts = [c[0] for c in CASTS] + ["0999", "+199", "-199", " 199", "1 99", "2021\n", "2021\x85", "5.5\x85", "5\r\n", "\x005.5", "1e3", "5.", "-", "."]
+    df = spark.createDataFrame([(x,) for x in texts], "t string")
+    rows = df.selectExpr("t", f"{lenient_year_sql('t')} AS y", f"{lenient_double_sql('t')} AS v").collect()
+    assert rows == df.select("t", lenient_year("t").alias("y"), lenient_double("t").alias("v")).collect()
+
+
 def test_codes_are_trimmed_of_unicode_space(spark):
     # Made-up codes with tab, no-break space, ideographic space and line breaks.
     df = spark.createDataFrame([(" swe ",), ("\tnor ",), ("　fin\n",), ("  ",), (None,), ("UNE_lf",)], "c string")
