@@ -2,6 +2,7 @@
 
 import pytest
 
+from panelwright.operators.realtime import realtime_panel
 from panelwright.plans.build import build_panel
 from panelwright.sources.tables import read_inputs
 
@@ -74,3 +75,8 @@ def test_change_rows_across_partitions(spark):
     ).repartition(8)
     got = sorted((r["g"], r["o"]) for r in change_rows(df, ["g"], ["o"], "v").collect())
     assert got == sorted([("hot", o) for o in range(0, 27_000, 1000)] + [("cold", o) for o in range(27_000, 30_000, 1000)])
+
+
+def test_realtime_months_are_not_exchanged(spark, small):
+    above, months, _ = physical(realtime_panel(read_inputs(spark, small))).partition("Generate explode(sequence(since")
+    assert months and "Exchange" not in above
