@@ -43,7 +43,8 @@ class LateLines:
 
     def __init__(self, spark: SparkSession, root: str, fetches: DataFrame):
         self.store = BucketStore(spark, root, SCHEMAS)
-        self.fetches = fetches.select("request_id", "spec_id", "requested_at")
+        # As in ``StreamingPanel``, so that no batch is sent whole to every executor.
+        self.fetches = fetches.select("request_id", "spec_id", "requested_at").hint("merge")
 
     def counts(self) -> DataFrame:
         """Per landing hour: lines, late lines, and by how many seconds the latest was behind (null without late lines)."""

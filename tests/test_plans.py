@@ -2,9 +2,12 @@
 
 import pytest
 
+from panelwright.operators import lines as L
 from panelwright.operators.realtime import realtime_panel
 from panelwright.plans.build import build_panel
+from panelwright.sources.responses import LINE_COLUMNS
 from panelwright.sources.tables import read_inputs
+from panelwright.streaming.landed import StreamingPanel
 
 
 @pytest.fixture(scope="module")
@@ -80,3 +83,10 @@ def test_change_rows_across_partitions(spark):
 def test_realtime_months_are_not_exchanged(spark, small):
     above, months, _ = physical(realtime_panel(read_inputs(spark, small))).partition("Generate explode(sequence(since")
     assert months and "Exchange" not in above
+
+
+def test_streamed_lines_are_never_copied_to_every_task(spark, small, scratch):
+    i = read_inputs(spark, small)
+    lines = i.observations.selectExpr(*LINE_COLUMNS, "0 AS _src").repartition("request_id")
+    text = physical(L.resolve_sources(lines, StreamingPanel(spark, scratch, i.fetches, i.specs).rules))
+    assert "SortMergeJoin" in text and "BuildLeft" not in text
