@@ -74,6 +74,15 @@ def test_landing_counts_match_sql_statement(streamed, small):
     assert as_set(panel.landing_counts()) == expected
 
 
+def test_wide_panel_is_merged_from_batches_alone(spark, small, tmp_path):
+    i = read_inputs(spark, small)
+    panel = StreamingPanel(spark, f"{tmp_path}/tables", i.fetches, i.specs, outputs=("wide",))
+    for batch in (1, 0):  # late requests after newer ones
+        panel.handle(i.observations.where(F.col("request_id") % 2 == batch), 1 - batch)
+    assert as_set(panel.wide_panel()) == as_set(build_panel(i.without_responses()).wide)
+    assert panel.wide.parts() == [0, 1] and not panel.master.parts()
+
+
 def test_replayed_batch_is_skipped(streamed):
     panel, _, i = streamed
     before = as_set(panel.landing_counts())
