@@ -3,6 +3,7 @@
 import pytest
 
 from panelwright.operators import lines as L
+from panelwright.operators import panel as P
 from panelwright.operators.realtime import realtime_panel
 from panelwright.plans.build import build_panel
 from panelwright.sources.responses import LINE_COLUMNS
@@ -90,3 +91,9 @@ def test_streamed_lines_are_never_copied_to_every_task(spark, small, scratch):
     lines = i.observations.selectExpr(*LINE_COLUMNS, "0 AS _src").repartition("request_id")
     text = physical(L.resolve_sources(lines, StreamingPanel(spark, scratch, i.fetches, i.specs).rules))
     assert "SortMergeJoin" in text and "BuildLeft" not in text
+
+
+def test_merge_without_withdrawn_responses_joins_nothing(spark, small, scratch, plan):
+    table = P.master_history(spark, f"{scratch}/master")
+    rows = plan.fetch_series.select(*P.MASTER_HISTORY_COLUMNS)
+    assert P.without_withdrawn(table, rows) is rows
