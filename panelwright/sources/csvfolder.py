@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from panelwright.functions.csvtext import split_fields_sql
 from panelwright.session import fresh_dir
-from panelwright.sources.responses import LINE_COLUMNS, header_check, lines_from_records
+from panelwright.sources.responses import LINE_COLUMNS, header_check, header_layout, lines_from_records
 
 # The request a file answers is the number its file name starts with.
 REQUEST_FROM_NAME = r"([0-9]+)[^/]*$"
@@ -65,11 +65,11 @@ def scan_csv_folder(spark: SparkSession, folder: str, rules: DataFrame) -> DataF
     requests = rules.select("request_id", "spec_id", "measure_column")
     checked = headers.join(requests, "request_id", "left")
     accepted, status = header_check(F.col("_header"), F.col("spec_id").isNotNull(), F.col("measure_column"))
-    files = checked.select("request_id", "_header", status.alias("_body_status"), accepted.alias("_ok"))
+    files = checked.select("request_id", *header_layout(), status.alias("_body_status"), accepted.alias("_ok"))
     data = records.join(files.where("_ok"), "request_id").select(
-        "request_id", "_header", "_body_status", "_pos", "_record")
+        "request_id", "_width", "_places", "_body_status", "_pos", "_record")
     rejected = files.where(~F.col("_ok")).select(
-        "request_id", "_header", "_body_status", F.lit(0).cast("bigint").alias("_pos"),
+        "request_id", "_width", "_places", "_body_status", F.lit(0).cast("bigint").alias("_pos"),
         F.lit(None).cast("string").alias("_record"))
     return lines_from_records(data.unionByName(rejected))
 

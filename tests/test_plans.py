@@ -6,7 +6,7 @@ from panelwright.operators import lines as L
 from panelwright.operators import panel as P
 from panelwright.operators.realtime import realtime_panel
 from panelwright.plans.build import build_panel
-from panelwright.sources.responses import LINE_COLUMNS
+from panelwright.sources.responses import LINE_COLUMNS, response_lines
 from panelwright.sources.tables import read_inputs
 from panelwright.streaming.landed import StreamingPanel
 
@@ -93,6 +93,12 @@ def test_streamed_lines_are_never_copied_to_every_task(spark, small, scratch):
     assert "SortMergeJoin" in text and "BuildLeft" not in text
 
 
+def test_header_is_searched_once_per_body(spark, small):
+    i = read_inputs(spark, small)
+    above, bodies, _ = physical(response_lines(i.responses, i.fetches, i.specs)).partition("Generate posexplode")
+    assert bodies and "array_position" not in above
+
+
 def test_merge_without_withdrawn_responses_joins_nothing(spark, small, scratch, plan):
     table = P.master_history(spark, f"{scratch}/master")
     rows = plan.fetch_series.select(*P.MASTER_HISTORY_COLUMNS)
